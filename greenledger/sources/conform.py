@@ -1,0 +1,24 @@
+"""Project a loaded DataFrame onto a narrower nested schema.
+
+Used where the input is not a Parquet path: catalog tables and streams. NULL
+structs stay NULL, arrays keep their length and NULL elements.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _project(col: Column, target: T.DataType) -> Column:
+    if isinstance(target, T.StructType):
+        built = F.struct(*[_project(col[f.name], f.dataType).alias(f.name) for f in target.fields])
+        return F.when(col.isNull(), F.lit(None).cast(target)).otherwise(built)
+    if isinstance(target, T.ArrayType):
+        return F.transform(col, lambda e: _project(e, target.elementType))
+    return col.cast(target)
+
+
+def conform(df: DataFrame, target: T.StructType) -> DataFrame:
+    return df.select(*[_project(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in target.fields])
