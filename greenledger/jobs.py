@@ -181,6 +181,10 @@ def top_cost_resources(spark, tables_dir, currency=DEFAULT_CURRENCY):
     return spend.top_cost_resources(_billing_all(spark, tables_dir), currency)
 
 
+def cost_by_label(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return spend.cost_by_label(_billing(spark, tables_dir), currency)
+
+
 def cost_spikes(spark, tables_dir, currency=DEFAULT_CURRENCY):
     return spend.cost_spikes(_billing(spark, tables_dir), currency)
 

@@ -264,3 +264,25 @@ def unmatched_spend_emission_estimate(billing: DataFrame, carbon: DataFrame, cur
         "kg_per_cost",
         (F.col("_net").cast("double") * F.col("kg_per_cost")).alias("estimated_kg"),
     )
+
+
+def cost_by_label(billing: DataFrame, currency: str) -> DataFrame:
+    """Chargeback: net cost per invoice month and label pair, by the labels each line carried.
+
+    A line counts once toward each distinct pair of its own labels; a line
+    without labels (no project, NULL or empty array) counts toward (NULL, NULL).
+    Pairs overlap, so they do not add up to the total. The explode runs before
+    the shuffle and the sums are partially aggregated in each task, so only
+    (month, pair) partial sums travel, however hot one project is.
+    """
+    unlabelled = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    pairs = F.array_distinct(F.col("project.labels"))
+    lines = for_currency(billing, currency).select(
+        invoice_month().alias("usage_month"),
+        line_net().alias("_net"),
+        F.when(F.coalesce(F.size(pairs), F.lit(0)) > 0, pairs).otherwise(unlabelled).alias("_pairs"),
+    )
+    exploded = lines.select("usage_month", "_net", F.inline("_pairs"))
+    return exploded.groupBy(
+        "usage_month", F.col("key").alias("label_key"), F.col("value").alias("label_value")
+    ).agg(_sum0(F.col("_net")).alias("net_cost"))

@@ -20,9 +20,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Only tests set their own; a cluster names a shared folder.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="greenledger-ckpt-"))
+    if not session.sparkContext.getCheckpointDir():
+        # Only tests pick their own folder; a cluster names a shared one in spark.checkpoint.dir.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="greenledger-ckpt-"))
     yield session
     session.stop()
 
