@@ -191,3 +191,53 @@ def project_renames(billing: DataFrame) -> DataFrame:
         )
         .where(F.size("names") >= 2)
     )
+
+
+# DuckDB statements of what the queries above return, over the export
+# registered as a view named billing_export. The tests compare the Spark
+# results with them. Usage amounts reach 1e16; DuckDB turns such doubles into
+# decimals from their binary value, so they are cast through their shortest
+# text form, as Spark does.
+MONTHLY_COST_SQL = """
+SELECT billing_account_id, service.id AS service_id, service.description AS service_description,
+       project.id AS project_id, project.number AS project_number, project.name AS project_name,
+       location.location AS location, location.country AS country, location.region AS region,
+       location.zone AS zone,
+       make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+           AS usage_month,
+       CAST(ROUND(SUM(CAST(cost AS DECIMAL(28, 9))), 3) AS DOUBLE) AS monthly_cost,
+       CAST(ROUND(SUM(CAST(cost AS DECIMAL(28, 9))
+           + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0)), 3)
+           AS DOUBLE) AS monthly_net_cost
+FROM billing_export
+WHERE currency = 'USD'
+GROUP BY ALL
+"""
+
+USAGE_BY_UNIT_SQL = """
+SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
+       location.location AS location,
+       make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+           AS usage_month,
+       usage.unit AS unit,
+       CAST(ROUND(SUM(CAST(CAST(usage.amount AS VARCHAR) AS DECIMAL(38, 9))), 3) AS DOUBLE) AS amount
+FROM billing_export
+WHERE currency = 'USD'
+GROUP BY ALL
+"""
+
+PROJECT_LABEL_PAIRS_SQL = """
+SELECT DISTINCT project.number AS project_number, l.key AS key, l.value AS value
+FROM billing_export, UNNEST(project.labels) AS t(l)
+WHERE project IS NOT NULL
+"""
+
+LINE_NET_COST_SQL = """
+SELECT billing_account_id, project.number AS project_number, invoice.month AS invoice_month, currency, cost,
+       CAST(COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0) AS DOUBLE)
+           AS credits_total,
+       CAST(CAST(cost AS DECIMAL(28, 9))
+           + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0) AS DOUBLE)
+           AS net_cost
+FROM billing_export
+"""

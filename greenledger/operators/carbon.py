@@ -90,3 +90,20 @@ def carbon_total_mismatch(carbon: DataFrame) -> DataFrame:
 def scope_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Exact sums of the four rounded measures per group (NULLs skipped, NULL if all NULL)."""
     return rows.groupBy(*keys).agg(*[round3(F.sum(exact(c))).alias(c) for c in SCOPE_COLUMNS])
+
+
+# DuckDB statement of carbon_scopes over the export registered as a view named
+# carbon_export; the tests compare the two.
+CARBON_SCOPES_SQL = """
+SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
+       location.location AS location, usage_month,
+       CAST(ROUND(CAST(carbon_footprint_kgCO2e.scope1 AS DECIMAL(28, 9)), 3) AS DOUBLE)
+           AS carbon_footprint_kgCO2e_scope1,
+       CAST(ROUND(CAST(carbon_footprint_kgCO2e.scope2.location_based AS DECIMAL(28, 9)), 3) AS DOUBLE)
+           AS carbon_footprint_kgCO2e_scope2,
+       CAST(ROUND(CAST(carbon_footprint_kgCO2e.scope3 AS DECIMAL(28, 9)), 3) AS DOUBLE)
+           AS carbon_footprint_kgCO2e_scope3,
+       CAST(ROUND(CAST(carbon_footprint_total_kgCO2e.location_based AS DECIMAL(28, 9)), 3) AS DOUBLE)
+           AS carbon_footprint_kgCO2e
+FROM carbon_export
+"""

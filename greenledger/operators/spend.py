@@ -22,12 +22,15 @@ from greenledger.operators.emissions import carbon_k5, reaching_rows, TOTAL
 from greenledger.operators.topn import top_n_per_group
 from greenledger.schemas import K5
 
-_ZERO = F.lit(0).cast("decimal(38,9)")
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(38,9)")
 
 
 def _sum0(col: Column) -> Column:
     """Exact sum rounded to 3 places; 0 over no values."""
-    return round3(F.coalesce(F.sum(col), _ZERO))
+    return round3(F.coalesce(F.sum(col), _zero()))
 
 
 def monthly_net_cost_by_account(billing: DataFrame) -> DataFrame:
@@ -167,16 +170,16 @@ def usage_unit_cost(billing: DataFrame, currency: str) -> DataFrame:
     sums = lines.groupBy("service_id", "sku_id", "unit", "usage_month").agg(
         F.sum("_usage").alias("_u"), F.sum("_cost").alias("_c")
     )
-    price = F.when(F.coalesce(F.col("_u"), _ZERO) == 0, F.lit(None).cast("double")).otherwise(
-        F.coalesce(F.col("_c"), _ZERO).cast("double") / F.col("_u").cast("double")
+    price = F.when(F.coalesce(F.col("_u"), _zero()) == 0, F.lit(None).cast("double")).otherwise(
+        F.coalesce(F.col("_c"), _zero()).cast("double") / F.col("_u").cast("double")
     )
     return sums.select(
         "service_id",
         "sku_id",
         "unit",
         "usage_month",
-        round3(F.coalesce(F.col("_u"), _ZERO)).alias("usage_amount"),
-        round3(F.coalesce(F.col("_c"), _ZERO)).alias("cost"),
+        round3(F.coalesce(F.col("_u"), _zero())).alias("usage_amount"),
+        round3(F.coalesce(F.col("_c"), _zero())).alias("cost"),
         price.alias("cost_per_unit"),
     )
 
@@ -212,8 +215,8 @@ def report_coverage(billing: DataFrame, carbon: DataFrame, currency: str) -> Dat
     matched = carbon_k5(carbon).withColumn("_matched", F.lit(True))
     flagged = per_k5.join(matched, on=K5, how="left")
     sums = flagged.groupBy("billing_account_id", "usage_month").agg(
-        F.coalesce(F.sum("_cost"), _ZERO).alias("_total"),
-        F.coalesce(F.sum(F.when(F.col("_matched"), F.col("_cost"))), _ZERO).alias("_reported"),
+        F.coalesce(F.sum("_cost"), _zero()).alias("_total"),
+        F.coalesce(F.sum(F.when(F.col("_matched"), F.col("_cost"))), _zero()).alias("_reported"),
     )
     return sums.select(
         "billing_account_id",
@@ -286,3 +289,48 @@ def cost_by_label(billing: DataFrame, currency: str) -> DataFrame:
     return exploded.groupBy(
         "usage_month", F.col("key").alias("label_key"), F.col("value").alias("label_value")
     ).agg(_sum0(F.col("_net")).alias("net_cost"))
+
+
+# DuckDB statements of what some queries above return, over the export
+# registered as a view named billing_export; the tests compare the two.
+COST_BY_LABEL_SQL = """
+WITH lines AS (
+    SELECT make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month,
+           CAST(cost AS DECIMAL(28, 9))
+               + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0) AS net,
+           CASE WHEN len(project.labels) > 0 THEN list_distinct(project.labels)
+                ELSE [{'key': NULL::VARCHAR, 'value': NULL::VARCHAR}] END AS pairs
+    FROM billing_export
+    WHERE currency = 'USD'
+)
+SELECT usage_month, p.key AS label_key, p.value AS label_value,
+       CAST(ROUND(COALESCE(SUM(net), 0), 3) AS DOUBLE) AS net_cost
+FROM lines, UNNEST(pairs) AS t(p)
+GROUP BY ALL
+"""
+
+MONTHLY_NET_COST_BY_ACCOUNT_SQL = """
+SELECT billing_account_id, currency,
+       make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+           AS usage_month,
+       CAST(ROUND(COALESCE(SUM(CAST(cost AS DECIMAL(28, 9))), 0), 3) AS DOUBLE) AS gross_cost,
+       CAST(ROUND(SUM(COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0)), 3)
+           AS DOUBLE) AS credits,
+       CAST(ROUND(COALESCE(SUM(CAST(cost AS DECIMAL(28, 9))
+           + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0)), 0), 3)
+           AS DOUBLE) AS net_cost
+FROM billing_export
+GROUP BY ALL
+"""
+
+DAILY_COST_SQL = """
+SELECT project.number AS project_number, currency,
+       CAST(usage_start_time AS DATE) AS usage_day,
+       CAST(ROUND(SUM(CAST(cost AS DECIMAL(28, 9))
+           + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0)), 3)
+           AS DOUBLE) AS net_cost,
+       COUNT(*) AS lines
+FROM billing_export
+GROUP BY ALL
+"""
