@@ -265,3 +265,49 @@ def approx_cost_percentiles(spark, tables_dir, currency=DEFAULT_CURRENCY):
 
 def approx_heavy_cost_skus(spark, tables_dir, currency=DEFAULT_CURRENCY):
     return approx.approx_heavy_cost_skus(_billing_all(spark, tables_dir), currency)
+
+
+# Publishing to the catalog.
+SOURCE_NAMESPACE = "exports"
+REPORT_NAMESPACE = "reports"
+
+
+def publish_report_view(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    """Register the exports as catalog tables, publish the report view, read it back."""
+    from greenledger.plans.publish import publish_report_view as publish
+    from greenledger.sources.catalog import register_exports
+
+    register_exports(spark, tables_dir, SOURCE_NAMESPACE)
+    return publish(
+        spark,
+        (REPORT_NAMESPACE, f"cost_carbon_{currency.strip().lower() or 'blank'}".replace('"', "_")),
+        (SOURCE_NAMESPACE, "billing_export"),
+        (SOURCE_NAMESPACE, "carbon_export"),
+        currency,
+    )
+
+
+def install_report_from_config(spark, tables_dir):
+    """Install one view per row of report_configs; one outcome row per request.
+
+    The folder plays the part of the export dataset the requests point at: its
+    two export files are registered under every source project and dataset
+    the requests name, so a request that names any other table finds none.
+    """
+    from pyspark.sql import functions as F
+
+    from greenledger.plans.publish import catalog_name, install_reports
+    from greenledger.sources.catalog import register_table
+
+    requests = spark.read.parquet(f"{tables_dir.rstrip('/')}/report_configs.parquet")
+    sources = (
+        requests.select(F.col("billing_project").alias("p"), F.col("billing_dataset").alias("d"), F.lit("billing_export").alias("t"))
+        .union(requests.select("carbon_project", "carbon_dataset", F.lit("carbon_export")))
+        .where(F.col("p").isNotNull() & F.col("d").isNotNull())
+        .distinct()
+        .collect()
+    )
+    for p, d, t in sources:
+        namespace, name = catalog_name(p, d, t)
+        register_table(spark, namespace, name, f"{tables_dir.rstrip('/')}/{t}.parquet")
+    return install_reports(spark, requests)
