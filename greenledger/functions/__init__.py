@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs: exact money arithmetic and month parsing."""
 
-from greenledger.functions.dates import invoice_month, month_start_utc, utc_date
+from greenledger.functions.dates import invoice_month, month_start_utc, next_month_start_utc, utc_date
 from greenledger.functions.money import (
     EXACT,
     WIDE,
@@ -19,6 +19,7 @@ __all__ = [
     "invoice_month",
     "line_net",
     "month_start_utc",
+    "next_month_start_utc",
     "round3",
     "sum_exact",
     "utc_date",
