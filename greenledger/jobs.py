@@ -311,3 +311,15 @@ def install_report_from_config(spark, tables_dir):
         namespace, name = catalog_name(p, d, t)
         register_table(spark, namespace, name, f"{tables_dir.rstrip('/')}/{t}.parquet")
     return install_reports(spark, requests)
+
+
+def schema_drift_check(spark, tables_dir):
+    """The report's required fields against both exports' actual schemas."""
+    from greenledger.schemas import BILLING_REPORT_SCHEMA, CARBON_REPORT_SCHEMA
+
+    actual = {
+        "billing_export": spark.read.parquet(billing_path(tables_dir)).schema,
+        "carbon_export": spark.read.parquet(carbon_path(tables_dir)).schema,
+    }
+    required = {"billing_export": BILLING_REPORT_SCHEMA, "carbon_export": CARBON_REPORT_SCHEMA}
+    return quality.schema_drift(spark, actual, required)

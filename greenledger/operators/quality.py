@@ -105,3 +105,25 @@ def carbon_validation(carbon: DataFrame) -> tuple[DataFrame, DataFrame]:
         "carbon_model_version",
     )
     return passing, quarantine
+
+
+DRIFT_SCHEMA = "table_name string, field string, expected_type string, found_type string, status string"
+
+
+def schema_drift(spark, actual: dict, required: dict) -> DataFrame:
+    """One row per required leaf path of each table: its expected and found type and a status.
+
+    ``actual`` and ``required`` map table names to schemas. Found types come
+    from the files' own schema (footers only; no rows are read). Extra fields
+    in the inputs are not reported.
+    """
+    from greenledger.sources.exports import find_leaf, leaf_paths
+
+    rows = []
+    for table, schema in required.items():
+        for path, expected in leaf_paths(schema):
+            found = find_leaf(actual[table], path)
+            found_text = None if found is None else found.simpleString()
+            status = "missing" if found is None else ("ok" if found == expected else "mistyped")
+            rows.append((table, path, expected.simpleString(), found_text, status))
+    return spark.createDataFrame(rows, DRIFT_SCHEMA)
