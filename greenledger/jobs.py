@@ -323,3 +323,16 @@ def schema_drift_check(spark, tables_dir):
     }
     required = {"billing_export": BILLING_REPORT_SCHEMA, "carbon_export": CARBON_REPORT_SCHEMA}
     return quality.schema_drift(spark, actual, required)
+
+
+# Forecasts.
+def spend_forecast(spark, tables_dir, horizon=3):
+    from greenledger.operators import forecast
+
+    return forecast.spend_forecast(_billing_all(spark, tables_dir), horizon)
+
+
+def emissions_forecast(spark, tables_dir, horizon=3):
+    from greenledger.operators import forecast
+
+    return forecast.emissions_forecast(_billing(spark, tables_dir), _carbon(spark, tables_dir), horizon)

@@ -18,8 +18,6 @@ def test_unchanged_exports_are_ok(spark, sf0001):
     assert len(fields) == len(rows)
 
 
-
-
 def test_drift_statuses(spark):
     changed = T.StructType([
         f if f.name not in ("cost", "usage", "invoice") else T.StructField("cost", T.StringType())
