@@ -336,3 +336,9 @@ def emissions_forecast(spark, tables_dir, horizon=3):
     from greenledger.operators import forecast
 
     return forecast.emissions_forecast(_billing(spark, tables_dir), _carbon(spark, tables_dir), horizon)
+
+
+def project_emission_clusters(spark, tables_dir, k=5):
+    from greenledger.operators import clusters
+
+    return clusters.project_emission_clusters(_billing(spark, tables_dir), _carbon(spark, tables_dir), k)
