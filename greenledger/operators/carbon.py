@@ -107,3 +107,23 @@ SELECT billing_account_id, service.id AS service_id, project.number AS project_n
            AS carbon_footprint_kgCO2e
 FROM carbon_export
 """
+
+
+# DuckDB statement of carbon_total_mismatch over the carbon export registered
+# as a view named carbon_export; the tests compare the two.
+CARBON_TOTAL_MISMATCH_SQL = """
+WITH r AS (
+    SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location, usage_month, carbon_model_version,
+           ROUND(CAST(carbon_footprint_kgCO2e.scope1 AS DECIMAL(28, 9)), 3) AS s1,
+           ROUND(CAST(carbon_footprint_kgCO2e.scope2.location_based AS DECIMAL(28, 9)), 3) AS s2,
+           ROUND(CAST(carbon_footprint_kgCO2e.scope3 AS DECIMAL(28, 9)), 3) AS s3,
+           ROUND(CAST(carbon_footprint_total_kgCO2e.location_based AS DECIMAL(28, 9)), 3) AS t
+    FROM carbon_export
+)
+SELECT billing_account_id, service_id, project_number, location, usage_month, carbon_model_version,
+       CAST(s1 + s2 + s3 AS DOUBLE) AS scope_sum, CAST(t AS DOUBLE) AS carbon_footprint_kgCO2e,
+       CAST(t - (s1 + s2 + s3) AS DOUBLE) AS difference
+FROM r
+WHERE s1 IS NOT NULL AND s2 IS NOT NULL AND s3 IS NOT NULL AND t IS NOT NULL AND t <> s1 + s2 + s3
+"""

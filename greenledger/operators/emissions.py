@@ -256,3 +256,44 @@ SELECT usage_month,
 FROM reaching
 GROUP BY usage_month
 """
+
+
+def _scope_split_sql(key: str, name: str) -> str:
+    """DuckDB statement of a scope split by one carbon key field (see SCOPE_SPLIT_BY_MONTH_SQL)."""
+    return f"""
+WITH billed AS (
+    SELECT DISTINCT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month
+    FROM billing_export
+    WHERE currency = 'USD'
+), reaching AS (
+    SELECT {key} AS {name},
+           ROUND(CAST(c.carbon_footprint_kgCO2e.scope1 AS DECIMAL(28, 9)), 3) AS s1,
+           ROUND(CAST(c.carbon_footprint_kgCO2e.scope2.location_based AS DECIMAL(28, 9)), 3) AS s2,
+           ROUND(CAST(c.carbon_footprint_kgCO2e.scope3 AS DECIMAL(28, 9)), 3) AS s3,
+           ROUND(CAST(c.carbon_footprint_total_kgCO2e.location_based AS DECIMAL(28, 9)), 3) AS total
+    FROM carbon_export AS c
+    WHERE EXISTS (
+        SELECT 1 FROM billed AS b
+        WHERE b.billing_account_id = c.billing_account_id AND b.service_id = c.service.id
+          AND b.project_number = c.project.number AND b.location = c.location.location
+          AND b.usage_month = c.usage_month
+    )
+)
+SELECT {name},
+       CAST(ROUND(SUM(s1), 3) AS DOUBLE) AS carbon_footprint_kgCO2e_scope1,
+       CAST(ROUND(SUM(s2), 3) AS DOUBLE) AS carbon_footprint_kgCO2e_scope2,
+       CAST(ROUND(SUM(s3), 3) AS DOUBLE) AS carbon_footprint_kgCO2e_scope3,
+       CAST(ROUND(SUM(total), 3) AS DOUBLE) AS carbon_footprint_kgCO2e
+FROM reaching
+GROUP BY {name}
+"""
+
+
+# DuckDB statements of the other scope splits, one per carbon key field.
+SCOPE_SPLIT_BY_PROJECT_SQL = _scope_split_sql("c.project.number", "project_number")
+SCOPE_SPLIT_BY_SERVICE_SQL = _scope_split_sql("c.service.id", "service_id")
+SCOPE_SPLIT_BY_LOCATION_SQL = _scope_split_sql("c.location.location", "location")
+SCOPE_SPLIT_BY_ACCOUNT_SQL = _scope_split_sql("c.billing_account_id", "billing_account_id")

@@ -334,3 +334,40 @@ SELECT project.number AS project_number, currency,
 FROM billing_export
 GROUP BY ALL
 """
+
+LATE_BILLING_LINES_SQL = """
+SELECT make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+           AS invoice_month,
+       CAST(date_trunc('month', usage_start_time) AS DATE) AS usage_month,
+       currency,
+       COUNT(*) AS lines,
+       CAST(ROUND(COALESCE(SUM(CAST(cost AS DECIMAL(28, 9))), 0), 3) AS DOUBLE) AS cost
+FROM billing_export
+WHERE make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+      > CAST(date_trunc('month', usage_start_time) AS DATE)
+GROUP BY ALL
+"""
+
+CREDITS_BY_TYPE_MONTH_SQL = """
+SELECT c.type AS credit_type, currency,
+       make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+           AS usage_month,
+       CAST(ROUND(COALESCE(SUM(CAST(c.amount AS DECIMAL(28, 9))), 0), 3) AS DOUBLE) AS amount,
+       COUNT(*) AS credit_count
+FROM billing_export, UNNEST(credits) AS t(c)
+GROUP BY ALL
+"""
+
+COST_BY_SKU_MONTH_SQL = """
+SELECT service.id AS service_id, sku.id AS sku_id,
+       make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+           AS usage_month,
+       CAST(ROUND(COALESCE(SUM(CAST(cost AS DECIMAL(28, 9))), 0), 3) AS DOUBLE) AS gross_cost,
+       CAST(ROUND(COALESCE(SUM(CAST(cost AS DECIMAL(28, 9))
+           + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0)), 0), 3)
+           AS DOUBLE) AS net_cost,
+       COUNT(*) AS lines
+FROM billing_export
+WHERE currency = 'USD'
+GROUP BY ALL
+"""
