@@ -297,3 +297,51 @@ SCOPE_SPLIT_BY_PROJECT_SQL = _scope_split_sql("c.project.number", "project_numbe
 SCOPE_SPLIT_BY_SERVICE_SQL = _scope_split_sql("c.service.id", "service_id")
 SCOPE_SPLIT_BY_LOCATION_SQL = _scope_split_sql("c.location.location", "location")
 SCOPE_SPLIT_BY_ACCOUNT_SQL = _scope_split_sql("c.billing_account_id", "billing_account_id")
+
+
+# Shared start of the DuckDB statements below: the distinct K5 of the USD
+# lines, and the carbon rows that reach the report with their rounded total.
+_REACHING_TOTALS_SQL = """
+WITH billed AS (
+    SELECT DISTINCT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month
+    FROM billing_export
+    WHERE currency = 'USD'
+), reaching AS (
+    SELECT c.project.number AS project_number, c.usage_month,
+           ROUND(CAST(c.carbon_footprint_total_kgCO2e.location_based AS DECIMAL(28, 9)), 3) AS total
+    FROM carbon_export AS c
+    WHERE EXISTS (
+        SELECT 1 FROM billed AS b
+        WHERE b.billing_account_id = c.billing_account_id AND b.service_id = c.service.id
+          AND b.project_number = c.project.number AND b.location = c.location.location
+          AND b.usage_month = c.usage_month
+    )
+)"""
+
+TOP_EMITTING_PROJECTS_SQL = _REACHING_TOTALS_SQL + """,
+totals AS (
+    SELECT usage_month, project_number, SUM(total) AS total FROM reaching GROUP BY ALL
+), ranked AS (
+    SELECT usage_month,
+           CAST(row_number() OVER (PARTITION BY usage_month ORDER BY total DESC NULLS LAST, project_number) AS INTEGER)
+               AS rank,
+           project_number, total
+    FROM totals
+)
+SELECT usage_month, rank, project_number, CAST(ROUND(total, 3) AS DOUBLE) AS carbon_footprint_kgCO2e
+FROM ranked
+WHERE rank <= 10
+"""
+
+EMISSIONS_YEAR_TO_DATE_SQL = _REACHING_TOTALS_SQL + """,
+totals AS (
+    SELECT project_number, usage_month, COALESCE(SUM(total), 0) AS total FROM reaching GROUP BY ALL
+)
+SELECT project_number, usage_month, CAST(ROUND(total, 3) AS DOUBLE) AS carbon_footprint_kgCO2e,
+       CAST(ROUND(SUM(total) OVER (PARTITION BY project_number, year(usage_month) ORDER BY usage_month
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 3) AS DOUBLE) AS year_to_date
+FROM totals
+"""

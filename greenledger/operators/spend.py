@@ -371,3 +371,58 @@ FROM billing_export
 WHERE currency = 'USD'
 GROUP BY ALL
 """
+
+UNMATCHED_SPEND_SQL = """
+WITH lines AS (
+    SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month,
+           CAST(cost AS DECIMAL(28, 9)) AS cost,
+           CAST(cost AS DECIMAL(28, 9))
+               + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0) AS net
+    FROM billing_export
+    WHERE currency = 'USD'
+), carbon_keys AS (
+    SELECT DISTINCT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location, usage_month
+    FROM carbon_export
+)
+SELECT billing_account_id, service_id, project_number, location, usage_month,
+       CAST(ROUND(SUM(cost), 3) AS DOUBLE) AS monthly_cost, CAST(ROUND(SUM(net), 3) AS DOUBLE) AS monthly_net_cost
+FROM lines AS l
+WHERE NOT EXISTS (
+    SELECT 1 FROM carbon_keys AS k
+    WHERE k.billing_account_id = l.billing_account_id AND k.service_id = l.service_id
+      AND k.project_number = l.project_number AND k.location = l.location AND k.usage_month = l.usage_month
+)
+GROUP BY ALL
+"""
+
+UNMATCHED_EMISSIONS_SQL = """
+WITH billed AS (
+    SELECT DISTINCT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month
+    FROM billing_export
+    WHERE currency = 'USD'
+)
+SELECT c.billing_account_id, c.service.id AS service_id, c.project.number AS project_number,
+       c.location.location AS location, c.usage_month, c.carbon_model_version,
+       CAST(ROUND(CAST(c.carbon_footprint_kgCO2e.scope1 AS DECIMAL(28, 9)), 3) AS DOUBLE)
+           AS carbon_footprint_kgCO2e_scope1,
+       CAST(ROUND(CAST(c.carbon_footprint_kgCO2e.scope2.location_based AS DECIMAL(28, 9)), 3) AS DOUBLE)
+           AS carbon_footprint_kgCO2e_scope2,
+       CAST(ROUND(CAST(c.carbon_footprint_kgCO2e.scope3 AS DECIMAL(28, 9)), 3) AS DOUBLE)
+           AS carbon_footprint_kgCO2e_scope3,
+       CAST(ROUND(CAST(c.carbon_footprint_total_kgCO2e.location_based AS DECIMAL(28, 9)), 3) AS DOUBLE)
+           AS carbon_footprint_kgCO2e
+FROM carbon_export AS c
+WHERE NOT EXISTS (
+    SELECT 1 FROM billed AS b
+    WHERE b.billing_account_id = c.billing_account_id AND b.service_id = c.service.id
+      AND b.project_number = c.project.number AND b.location = c.location.location
+      AND b.usage_month = c.usage_month
+)
+"""
