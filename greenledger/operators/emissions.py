@@ -345,3 +345,41 @@ SELECT project_number, usage_month, CAST(ROUND(total, 3) AS DOUBLE) AS carbon_fo
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 3) AS DOUBLE) AS year_to_date
 FROM totals
 """
+
+EMISSIONS_MONTH_OVER_MONTH_SQL = _REACHING_TOTALS_SQL + """,
+totals AS (
+    SELECT project_number, usage_month, SUM(total) AS total FROM reaching GROUP BY ALL
+)
+SELECT t.project_number, t.usage_month, CAST(ROUND(t.total, 3) AS DOUBLE) AS carbon_footprint_kgCO2e,
+       CAST(ROUND(p.total, 3) AS DOUBLE) AS previous_total,
+       CAST(ROUND(t.total - p.total, 3) AS DOUBLE) AS change
+FROM totals AS t
+LEFT JOIN totals AS p
+  ON p.project_number = t.project_number AND p.usage_month = CAST(t.usage_month - INTERVAL 1 MONTH AS DATE)
+"""
+
+MARKET_VS_LOCATION_SCOPE2_SQL = """
+WITH billed AS (
+    SELECT DISTINCT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month
+    FROM billing_export
+    WHERE currency = 'USD'
+)
+SELECT c.usage_month,
+       CAST(ROUND(COALESCE(SUM(CAST(c.carbon_footprint_kgCO2e.scope2.location_based AS DECIMAL(28, 9))), 0), 3)
+           AS DOUBLE) AS location_based,
+       CAST(ROUND(COALESCE(SUM(CAST(c.carbon_footprint_kgCO2e.scope2.market_based AS DECIMAL(28, 9))), 0), 3)
+           AS DOUBLE) AS market_based,
+       COUNT(c.carbon_footprint_kgCO2e.scope2.market_based) AS market_rows,
+       COUNT(*) AS rows
+FROM carbon_export AS c
+WHERE EXISTS (
+    SELECT 1 FROM billed AS b
+    WHERE b.billing_account_id = c.billing_account_id AND b.service_id = c.service.id
+      AND b.project_number = c.project.number AND b.location = c.location.location
+      AND b.usage_month = c.usage_month
+)
+GROUP BY c.usage_month
+"""

@@ -426,3 +426,55 @@ WHERE NOT EXISTS (
       AND b.usage_month = c.usage_month
 )
 """
+
+TOP_COST_RESOURCES_SQL = """
+WITH per_resource AS (
+    SELECT make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month,
+           resource.global_name AS global_name,
+           SUM(CAST(cost AS DECIMAL(28, 9))
+               + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0)) AS net
+    FROM billing_export
+    WHERE currency = 'USD' AND resource.global_name IS NOT NULL
+    GROUP BY ALL
+), ranked AS (
+    SELECT usage_month,
+           CAST(row_number() OVER (PARTITION BY usage_month ORDER BY net DESC NULLS LAST, global_name) AS INTEGER)
+               AS rank,
+           global_name, net
+    FROM per_resource
+)
+SELECT usage_month, rank, global_name, CAST(ROUND(net, 3) AS DOUBLE) AS net_cost
+FROM ranked
+WHERE rank <= 10
+"""
+
+REPORT_COVERAGE_SQL = """
+WITH lines AS (
+    SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month,
+           CAST(cost AS DECIMAL(28, 9)) AS cost
+    FROM billing_export
+    WHERE currency = 'USD'
+), carbon_keys AS (
+    SELECT DISTINCT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location, usage_month
+    FROM carbon_export
+), flagged AS (
+    SELECT l.*, EXISTS (
+        SELECT 1 FROM carbon_keys AS k
+        WHERE k.billing_account_id = l.billing_account_id AND k.service_id = l.service_id
+          AND k.project_number = l.project_number AND k.location = l.location AND k.usage_month = l.usage_month
+    ) AS matched
+    FROM lines AS l
+)
+SELECT billing_account_id, usage_month,
+       CAST(ROUND(COALESCE(SUM(cost), 0), 3) AS DOUBLE) AS total_cost,
+       CAST(ROUND(COALESCE(SUM(CASE WHEN matched THEN cost END), 0), 3) AS DOUBLE) AS reported_cost,
+       CAST(ROUND(COALESCE(SUM(cost), 0) - COALESCE(SUM(CASE WHEN matched THEN cost END), 0), 3) AS DOUBLE)
+           AS dropped_cost
+FROM flagged
+GROUP BY billing_account_id, usage_month
+"""
