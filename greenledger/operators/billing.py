@@ -241,3 +241,33 @@ SELECT billing_account_id, project.number AS project_number, invoice.month AS in
            AS net_cost
 FROM billing_export
 """
+
+PROJECT_LABELS_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT project.number AS project_number, l.key AS key, l.value AS value
+    FROM billing_export, UNNEST(project.labels) AS t(l)
+    WHERE project IS NOT NULL
+)
+SELECT project_number, array_agg({'key': key, 'value': value} ORDER BY key NULLS FIRST, value NULLS FIRST) AS labels
+FROM pairs
+GROUP BY project_number
+"""
+
+USAGE_VOLUME_SQL = """
+WITH per_unit AS (
+    SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month,
+           usage.unit AS unit,
+           CAST(ROUND(SUM(CAST(CAST(usage.amount AS VARCHAR) AS DECIMAL(38, 9))), 3) AS DOUBLE) AS amount
+    FROM billing_export
+    WHERE currency = 'USD'
+    GROUP BY ALL
+)
+SELECT billing_account_id, service_id, project_number, location, usage_month,
+       array_agg({'unit': unit, 'amount': amount} ORDER BY unit NULLS FIRST, amount NULLS FIRST)
+           AS monthly_usage_volume
+FROM per_unit
+GROUP BY ALL
+"""
