@@ -274,13 +274,14 @@ REPORT_NAMESPACE = "reports"
 
 def publish_report_view(spark, tables_dir, currency=DEFAULT_CURRENCY):
     """Register the exports as catalog tables, publish the report view, read it back."""
+    from greenledger.plans.publish import catalog_part
     from greenledger.plans.publish import publish_report_view as publish
     from greenledger.sources.catalog import register_exports
 
     register_exports(spark, tables_dir, SOURCE_NAMESPACE)
     return publish(
         spark,
-        (REPORT_NAMESPACE, f"cost_carbon_{currency.strip().lower() or 'blank'}".replace('"', "_")),
+        (REPORT_NAMESPACE, catalog_part(f"cost_carbon_{currency}")),
         (SOURCE_NAMESPACE, "billing_export"),
         (SOURCE_NAMESPACE, "carbon_export"),
         currency,
