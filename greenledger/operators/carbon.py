@@ -127,3 +127,11 @@ SELECT billing_account_id, service_id, project_number, location, usage_month, ca
 FROM r
 WHERE s1 IS NOT NULL AND s2 IS NOT NULL AND s3 IS NOT NULL AND t IS NOT NULL AND t <> s1 + s2 + s3
 """
+
+# DuckDB statement of carbon_latest_version (window partitions treat NULL key parts as equal).
+CARBON_LATEST_VERSION_SQL = """
+SELECT *
+FROM carbon_export
+QUALIFY carbon_model_version = max(carbon_model_version) OVER (
+    PARTITION BY billing_account_id, service.id, project.number, location.location, usage_month)
+"""
