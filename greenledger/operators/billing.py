@@ -271,3 +271,35 @@ SELECT billing_account_id, service_id, project_number, location, usage_month,
 FROM per_unit
 GROUP BY ALL
 """
+
+BILLING_FLATTEN_SQL = """
+SELECT billing_account_id, service.id AS service_id, service.description AS service_description,
+       project.id AS project_id, project.number AS project_number, project.name AS project_name,
+       location.location AS location, location.country AS country, location.region AS region,
+       location.zone AS zone,
+       make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+           AS usage_month,
+       currency, cost,
+       CAST(CAST(cost AS DECIMAL(28, 9))
+           + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0) AS DOUBLE)
+           AS net_cost,
+       usage.unit AS usage_unit, usage.amount AS usage_amount
+FROM billing_export
+"""
+
+# The declared billing fields, nested as the export has them; a NULL record stays NULL.
+BILLING_SCAN_SQL = """
+SELECT billing_account_id,
+       CASE WHEN service IS NULL THEN NULL ELSE {'id': service.id, 'description': service.description} END
+           AS service,
+       CASE WHEN project IS NULL THEN NULL
+            ELSE {'id': project.id, 'number': project.number, 'name': project.name, 'labels': project.labels} END
+           AS project,
+       CASE WHEN location IS NULL THEN NULL
+            ELSE {'location': location.location, 'country': location.country, 'region': location.region,
+                  'zone': location.zone} END AS location,
+       invoice, currency, cost,
+       list_transform(credits, lambda c: CASE WHEN c IS NULL THEN NULL ELSE {'amount': c.amount} END) AS credits,
+       CASE WHEN usage IS NULL THEN NULL ELSE {'unit': usage.unit, 'amount': usage.amount} END AS usage
+FROM billing_export
+"""

@@ -135,3 +135,20 @@ FROM carbon_export
 QUALIFY carbon_model_version = max(carbon_model_version) OVER (
     PARTITION BY billing_account_id, service.id, project.number, location.location, usage_month)
 """
+
+# The declared carbon fields, nested as the export has them; a NULL record stays NULL.
+CARBON_SCAN_SQL = """
+SELECT billing_account_id, usage_month,
+       CASE WHEN service IS NULL THEN NULL ELSE {'id': service.id} END AS service,
+       CASE WHEN project IS NULL THEN NULL ELSE {'number': project.number} END AS project,
+       CASE WHEN location IS NULL THEN NULL ELSE {'location': location.location} END AS location,
+       CASE WHEN carbon_footprint_kgCO2e IS NULL THEN NULL
+            ELSE {'scope1': carbon_footprint_kgCO2e.scope1,
+                  'scope2': CASE WHEN carbon_footprint_kgCO2e.scope2 IS NULL THEN NULL
+                                 ELSE {'location_based': carbon_footprint_kgCO2e.scope2.location_based} END,
+                  'scope3': carbon_footprint_kgCO2e.scope3} END AS carbon_footprint_kgCO2e,
+       CASE WHEN carbon_footprint_total_kgCO2e IS NULL THEN NULL
+            ELSE {'location_based': carbon_footprint_total_kgCO2e.location_based} END
+           AS carbon_footprint_total_kgCO2e
+FROM carbon_export
+"""
