@@ -303,3 +303,28 @@ SELECT billing_account_id,
        CASE WHEN usage IS NULL THEN NULL ELSE {'unit': usage.unit, 'amount': usage.amount} END AS usage
 FROM billing_export
 """
+
+PROJECT_RENAMES_SQL = """
+SELECT project.number AS project_number,
+       list_sort(list_distinct(list(project.name))) AS names,
+       min(make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1))
+           AS first_month,
+       max(make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1))
+           AS last_month
+FROM billing_export
+WHERE project IS NOT NULL
+GROUP BY project.number
+HAVING count(DISTINCT project.name) >= 2
+"""
+
+LABEL_CONFLICTS_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT project.number AS project_number, l.key AS key, l.value AS value
+    FROM billing_export, UNNEST(project.labels) AS t(l)
+    WHERE project IS NOT NULL
+)
+SELECT project_number, key, list(value ORDER BY value NULLS FIRST) AS "values", count(*) AS value_count
+FROM pairs
+GROUP BY project_number, key
+HAVING count(*) >= 2
+"""

@@ -383,3 +383,58 @@ WHERE EXISTS (
 )
 GROUP BY c.usage_month
 """
+
+# Reaching carbon rows with their keys and four rounded measures, for the statements below.
+_REACHING_ROWS_SQL = """
+WITH billed AS (
+    SELECT DISTINCT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month
+    FROM billing_export
+    WHERE currency = 'USD'
+), reaching AS (
+    SELECT c.billing_account_id, c.service.id AS service_id, c.project.number AS project_number,
+           c.location.location AS location, c.usage_month,
+           ROUND(CAST(c.carbon_footprint_kgCO2e.scope1 AS DECIMAL(28, 9)), 3) AS s1,
+           ROUND(CAST(c.carbon_footprint_kgCO2e.scope2.location_based AS DECIMAL(28, 9)), 3) AS s2,
+           ROUND(CAST(c.carbon_footprint_kgCO2e.scope3 AS DECIMAL(28, 9)), 3) AS s3,
+           ROUND(CAST(c.carbon_footprint_total_kgCO2e.location_based AS DECIMAL(28, 9)), 3) AS total
+    FROM carbon_export AS c
+    WHERE EXISTS (
+        SELECT 1 FROM billed AS b
+        WHERE b.billing_account_id = c.billing_account_id AND b.service_id = c.service.id
+          AND b.project_number = c.project.number AND b.location = c.location.location
+          AND b.usage_month = c.usage_month
+    )
+)"""
+
+_FOUR_SUMS_SQL = """CAST(ROUND(SUM(s1), 3) AS DOUBLE) AS carbon_footprint_kgCO2e_scope1,
+       CAST(ROUND(SUM(s2), 3) AS DOUBLE) AS carbon_footprint_kgCO2e_scope2,
+       CAST(ROUND(SUM(s3), 3) AS DOUBLE) AS carbon_footprint_kgCO2e_scope3,
+       CAST(ROUND(SUM(total), 3) AS DOUBLE) AS carbon_footprint_kgCO2e"""
+
+EMISSIONS_ROLLUP_SQL = _REACHING_ROWS_SQL + f"""
+SELECT CAST(CASE GROUPING(billing_account_id, service_id, location) WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1
+            ELSE 0 END AS INTEGER) AS level,
+       billing_account_id, service_id, location,
+       {_FOUR_SUMS_SQL}
+FROM reaching
+GROUP BY ROLLUP (billing_account_id, service_id, location)
+"""
+
+EMISSIONS_BY_COUNTRY_SQL = _REACHING_ROWS_SQL + f""",
+countries AS (
+    SELECT DISTINCT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month,
+           location.country AS country
+    FROM billing_export
+    WHERE currency = 'USD'
+)
+SELECT k.country, {_FOUR_SUMS_SQL}
+FROM reaching AS r
+JOIN countries AS k USING (billing_account_id, service_id, project_number, location, usage_month)
+GROUP BY k.country
+"""
