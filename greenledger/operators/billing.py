@@ -328,3 +328,17 @@ FROM pairs
 GROUP BY project_number, key
 HAVING count(*) >= 2
 """
+
+LABEL_HISTORY_SQL = """
+WITH elements AS (
+    SELECT DISTINCT project.number AS project_number, l.key AS key,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month,
+           l.value AS value
+    FROM billing_export, UNNEST(project.labels) AS t(l)
+    WHERE project IS NOT NULL
+)
+SELECT project_number, key, usage_month, list(value ORDER BY value NULLS FIRST) AS "values"
+FROM elements
+GROUP BY ALL
+"""

@@ -438,3 +438,15 @@ FROM reaching AS r
 JOIN countries AS k USING (billing_account_id, service_id, project_number, location, usage_month)
 GROUP BY k.country
 """
+
+EMISSIONS_BY_LABEL_SQL = _REACHING_ROWS_SQL + """,
+pairs AS (
+    SELECT DISTINCT project.number AS project_number, l.key AS key, l.value AS value
+    FROM billing_export, UNNEST(project.labels) AS t(l)
+    WHERE project IS NOT NULL
+)
+SELECT p.key AS label_key, p.value AS label_value, CAST(ROUND(SUM(r.total), 3) AS DOUBLE) AS carbon_footprint_kgCO2e
+FROM reaching AS r
+JOIN pairs AS p USING (project_number)
+GROUP BY p.key, p.value
+"""
