@@ -152,3 +152,12 @@ SELECT billing_account_id, usage_month,
            AS carbon_footprint_total_kgCO2e
 FROM carbon_export
 """
+
+DUPLICATE_CARBON_KEYS_SQL = """
+SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
+       location.location AS location, usage_month, count(*) AS row_count,
+       list(carbon_model_version ORDER BY carbon_model_version NULLS FIRST) AS versions
+FROM carbon_export
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
