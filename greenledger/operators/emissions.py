@@ -450,3 +450,46 @@ FROM reaching AS r
 JOIN pairs AS p USING (project_number)
 GROUP BY p.key, p.value
 """
+
+SCOPE_SHARES_SQL = _REACHING_ROWS_SQL + """,
+sums AS (
+    SELECT usage_month, COALESCE(SUM(s1), 0) AS s1, COALESCE(SUM(s2), 0) AS s2, COALESCE(SUM(s3), 0) AS s3
+    FROM reaching
+    GROUP BY usage_month
+)
+SELECT usage_month,
+       CASE WHEN s1 + s2 + s3 = 0 THEN NULL ELSE CAST(s1 AS DOUBLE) / CAST(s1 + s2 + s3 AS DOUBLE) END AS share_scope1,
+       CASE WHEN s1 + s2 + s3 = 0 THEN NULL ELSE CAST(s2 AS DOUBLE) / CAST(s1 + s2 + s3 AS DOUBLE) END AS share_scope2,
+       CASE WHEN s1 + s2 + s3 = 0 THEN NULL ELSE CAST(s3 AS DOUBLE) / CAST(s1 + s2 + s3 AS DOUBLE) END AS share_scope3
+FROM sums
+"""
+
+EMISSIONS_PER_COST_SQL = _REACHING_ROWS_SQL + """,
+lines AS (
+    SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month,
+           CAST(cost AS DECIMAL(28, 9))
+               + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0) AS net
+    FROM billing_export
+    WHERE currency = 'USD'
+), spend AS (
+    SELECT l.service_id, l.usage_month, SUM(l.net) AS net
+    FROM lines AS l
+    WHERE EXISTS (
+        SELECT 1 FROM carbon_export AS c
+        WHERE l.billing_account_id = c.billing_account_id AND l.service_id = c.service.id
+          AND l.project_number = c.project.number AND l.location = c.location.location
+          AND l.usage_month = c.usage_month
+    )
+    GROUP BY l.service_id, l.usage_month
+), emitted AS (
+    SELECT service_id, usage_month, SUM(total) AS kg FROM reaching GROUP BY service_id, usage_month
+)
+SELECT e.service_id, e.usage_month, CAST(ROUND(s.net, 3) AS DOUBLE) AS net_cost,
+       CAST(ROUND(e.kg, 3) AS DOUBLE) AS emissions_kg,
+       CASE WHEN s.net = 0 THEN NULL ELSE CAST(e.kg AS DOUBLE) / CAST(s.net AS DOUBLE) END AS kg_per_cost
+FROM emitted AS e
+LEFT JOIN spend AS s ON s.service_id = e.service_id AND s.usage_month = e.usage_month
+"""
