@@ -478,3 +478,20 @@ SELECT billing_account_id, usage_month,
 FROM flagged
 GROUP BY billing_account_id, usage_month
 """
+
+USAGE_UNIT_COST_SQL = """
+WITH sums AS (
+    SELECT service.id AS service_id, sku.id AS sku_id, usage.unit AS unit,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month,
+           COALESCE(SUM(CAST(CAST(usage.amount AS VARCHAR) AS DECIMAL(38, 9))), 0) AS u,
+           COALESCE(SUM(CAST(cost AS DECIMAL(28, 9))), 0) AS c
+    FROM billing_export
+    WHERE currency = 'USD'
+    GROUP BY ALL
+)
+SELECT service_id, sku_id, unit, usage_month,
+       CAST(ROUND(u, 3) AS DOUBLE) AS usage_amount, CAST(ROUND(c, 3) AS DOUBLE) AS cost,
+       CASE WHEN u = 0 THEN NULL ELSE CAST(c AS DOUBLE) / CAST(u AS DOUBLE) END AS cost_per_unit
+FROM sums
+"""
