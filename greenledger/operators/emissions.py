@@ -493,3 +493,44 @@ SELECT e.service_id, e.usage_month, CAST(ROUND(s.net, 3) AS DOUBLE) AS net_cost,
 FROM emitted AS e
 LEFT JOIN spend AS s ON s.service_id = e.service_id AND s.usage_month = e.usage_month
 """
+
+UNMATCHED_SPEND_EMISSION_ESTIMATE_SQL = _REACHING_ROWS_SQL + """,
+lines AS (
+    SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location,
+           make_date(CAST(substr(invoice.month, 1, 4) AS INTEGER), CAST(substr(invoice.month, 5, 2) AS INTEGER), 1)
+               AS usage_month,
+           CAST(cost AS DECIMAL(28, 9))
+               + COALESCE(list_sum(list_transform(credits, lambda c: CAST(c.amount AS DECIMAL(28, 9)))), 0) AS net
+    FROM billing_export
+    WHERE currency = 'USD'
+), per_key AS (
+    SELECT billing_account_id, service_id, project_number, location, usage_month, SUM(net) AS net
+    FROM lines
+    GROUP BY ALL
+), flagged AS (
+    SELECT p.*, EXISTS (
+        SELECT 1 FROM carbon_export AS c
+        WHERE p.billing_account_id = c.billing_account_id AND p.service_id = c.service.id
+          AND p.project_number = c.project.number AND p.location = c.location.location
+          AND p.usage_month = c.usage_month
+    ) AS matched
+    FROM per_key AS p
+), matched_net AS (
+    SELECT service_id, location, SUM(net) AS mnet FROM flagged WHERE matched GROUP BY ALL
+), matched_kg AS (
+    SELECT service_id, location, SUM(total) AS kg FROM reaching GROUP BY ALL
+), factor AS (
+    SELECT service_id, location,
+           CASE WHEN mnet > 0 AND kg IS NOT NULL AND CAST(kg AS DOUBLE) / CAST(mnet AS DOUBLE) > 0
+                THEN CAST(kg AS DOUBLE) / CAST(mnet AS DOUBLE) END AS kg_per_cost
+    FROM matched_kg
+    JOIN matched_net USING (service_id, location)
+)
+SELECT f.billing_account_id, f.service_id, f.project_number, f.location, f.usage_month,
+       CAST(f.net AS DOUBLE) AS net_cost, x.kg_per_cost, CAST(f.net AS DOUBLE) * x.kg_per_cost AS estimated_kg
+FROM flagged AS f
+LEFT JOIN factor AS x ON x.service_id = f.service_id AND x.location = f.location
+WHERE NOT f.matched AND f.billing_account_id IS NOT NULL AND f.service_id IS NOT NULL
+  AND f.project_number IS NOT NULL AND f.location IS NOT NULL AND f.usage_month IS NOT NULL
+"""
