@@ -21,9 +21,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs keep their stored tables and stream checkpoints under it, so a lost
-    executor or a restarted driver finds them again.
+    executor or a restarted driver finds them again. Where a session has none, a
+    folder in its warehouse, which all executors share too, becomes its
+    checkpoint folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables and stream checkpoints")
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
