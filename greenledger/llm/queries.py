@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenledger.llm import archives
+from greenledger.llm.jaccard import similar_documents
 from greenledger.llm.licences import licence_notices
 from greenledger.llm.lines import drop_repeated_lines
 from greenledger.llm.mixing import mix
@@ -17,15 +18,16 @@ from greenledger.llm.neighbours import nearest
 from greenledger.llm.pieces import encode_texts
 from greenledger.llm.quality import quality
 from greenledger.llm.shared import landing_path
+from greenledger.llm.substrings import without_repeats
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
-def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def verdicts(docs: DataFrame) -> DataFrame:
     """Which documents to keep: short and repetitive ones fail outright, the rest by their quality posterior."""
-    rows = quality(table(spark, sf_dir, "documents"))
+    rows = quality(docs)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -33,6 +35,16 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The measures and the verdict for all documents."""
+    return verdicts(table(spark, sf_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the group of near-duplicates that it belongs to."""
+    return similar_documents(table(spark, sf_dir, "documents"))
+
+
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licence notices that each document quotes."""
     return licence_notices(table(spark, sf_dir, "documents"))
@@ -74,3 +86,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with proof that they decode to the same text."""
     return encode_texts(table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the byte strings that the corpus holds more than once."""
+    return without_repeats(table(spark, sf_dir, "documents")).drop("kept")
