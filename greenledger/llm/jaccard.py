@@ -31,6 +31,8 @@ from greenledger.llm.shingles import shingle_sets
 SIMILAR = 75
 # Shingles that one task compares at once; larger groups are cut into blocks of this size.
 BLOCK_SHINGLES = 4_000_000
+# Entries of an inverted list that are scanned in the time that one row takes to be shuffled.
+ENTRIES_PER_ROW = 500
 
 
 def least_overlap(n):
@@ -112,11 +114,15 @@ def link(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": docs, "b": docs[label]})
 
 
-def _costs(sets: DataFrame) -> int:
-    """The largest size of small sets: where enumerating pairs and scanning lists together cost least."""
+def cheapest_border(sets: DataFrame) -> int:
+    """The largest size of small sets: where enumerating pairs and scanning lists together cost least.
+
+    ``sets`` has ``n``, the number of ``keys`` and the length ``scan`` of their lists for every set.
+    """
     step = F.ceil(F.log2("n") * 2)
     by_size = sets.groupBy(step.alias("step")).agg(
-        F.max("n").alias("n"), F.sum(F.col("keys") * (F.col("keys") + 1) / 2).alias("pairs"), F.sum("scan").alias("scan")
+        F.max("n").alias("n"), F.sum(F.col("keys") * (F.col("keys") + 1) / 2).alias("pairs"),
+        F.sum(F.col("keys") + F.col("scan") / ENTRIES_PER_ROW).alias("scan"),
     ).orderBy("step").collect()
     options = [(sum(r["scan"] for r in by_size), 0)]
     for i, r in enumerate(by_size):
@@ -159,7 +165,7 @@ def candidates(early_rows: DataFrame, sets: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(ranked)).where("rank <= keys + 1")
     )
     rows = land(rows.select("doc", "n", "shingle", "places", "keys", "rank"), "rare-shingles")
-    border = _costs(rows.where("rank <= keys").groupBy("doc", "n", "keys").agg(F.sum("places").alias("scan")))
+    border = cheapest_border(rows.where("rank <= keys").groupBy("doc", "n", "keys").agg(F.sum("places").alias("scan")))
     small, large = rows.where(F.col("n") <= border), rows.where((F.col("n") * 100 > border * SIMILAR) & (F.col("rank") <= F.col("keys")))
     # All pairs of a small set's rarest shingles; the number of these is bounded by the border.
     listed = small.groupBy("doc").agg(F.sort_array(F.collect_list("shingle")).alias("all"))

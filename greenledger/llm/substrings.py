@@ -26,7 +26,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.llm.shared import land
@@ -314,10 +314,11 @@ def without_repeats(
     described = land(described.join(copies, "sha256"), "text-copies")
     firsts = described.where(f"doc = first and n_bytes >= {SPAN}").select("doc", "copies")
 
-    same = Window.partitionBy("print")
-    found = texts.mapInArrow(_anchored, "doc long, at long, print long")
-    found = found.withColumn("places", F.count("*").over(same)).where("places > 1").drop("places").join(firsts, "doc")
-    found = found.withColumn("places", F.count("*").over(same)).where("places > 1")
+    # Counted before the join, so that an anchor string at very many places is one row per task and its
+    # rows can be joined in several.
+    found = land(texts.mapInArrow(_anchored, "doc long, at long, print long"), "anchors").join(firsts, "doc")
+    counts = found.groupBy("print").agg(F.count("*").alias("places")).where("places > 1")
+    found = found.select("doc", "at", "print").join(counts, "print")
     places = found.groupBy("doc").agg(F.collect_list(F.struct("print", "places", "at")).alias("found"))
     held = texts.join(places.hint("shuffle_hash"), "doc").select("doc", F.col("text").cast("binary").alias("text"), "found")
     held = land(held, "anchored-texts")
