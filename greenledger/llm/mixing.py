@@ -38,14 +38,16 @@ def source_targets(sources: DataFrame, weights=WEIGHTS, share=SHARE, most_copies
     rows = sources.withColumn("weight", F.element_at(w, ((F.row_number().over(order) - 1) % len(weights) + 1).cast("int")))
     rows = rows.withColumn("cap", F.col("source_size") * float(most_copies)).withColumn("full_at", F.col("cap") / F.col("weight"))
     everything = Window.partitionBy()
-    filling = Window.orderBy("full_at", F.col("source").isNull(), "source").rowsBetween(Window.unboundedPreceding, -1)
+    by_cap = Window.orderBy("full_at", F.col("source").isNull(), "source")
+    filling = by_cap.rowsBetween(Window.unboundedPreceding, -1)
     rows = (
         rows.withColumn("left", share * F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(filling), F.lit(0.0)))
         .withColumn("open", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(filling), F.lit(0.0)))
         .withColumn("level", F.col("left") / F.col("open"))
+        .withColumn("place", F.row_number().over(by_cap))
     )
     # The first source that doesn't reach its cap fixes the level for itself and all after it.
-    level = F.min(F.when(F.col("level") < F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
+    level = F.min(F.when(F.col("level") < F.col("full_at"), F.struct("place", "level"))).over(everything)["level"]
     return rows.withColumn("final", level).select(
         "source",
         "source_size",
