@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VALID_MONTH = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+_VALID_MONTH = r"\A[0-9]{4}(0[1-9]|1[0-2])\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greenledger.operators import approx, billing as bl, carbon as cb, emissions as em, quality, report, spend
 from greenledger.sources import read_billing, read_billing_export, read_carbon, read_carbon_export
+from greenledger.sources.exports import file_schemas
+from greenledger.sources.stored import write_table
 
 DEFAULT_CURRENCY = "USD"
 
@@ -49,7 +51,8 @@ def carbon_scan(spark, tables_dir):
 
 
 def billing_flatten(spark, tables_dir):
-    return bl.billing_flatten(_billing(spark, tables_dir))
+    """Write the flat line table and read it back."""
+    return write_table(bl.billing_flatten(_billing(spark, tables_dir)), "billing-lines")
 
 
 def line_net_cost(spark, tables_dir):
@@ -247,11 +250,19 @@ def report_repeated_emissions(spark, tables_dir, currency=DEFAULT_CURRENCY):
 
 
 def billing_validation(spark, tables_dir):
-    return quality.billing_validation(_billing_all(spark, tables_dir))[1]
+    """Write passing lines and quarantined ones to tables of their own; returns the quarantine."""
+    return _written(quality.billing_validation(_billing_all(spark, tables_dir)), "billing")
 
 
 def carbon_validation(spark, tables_dir):
-    return quality.carbon_validation(_carbon_all(spark, tables_dir))[1]
+    """Write passing rows and quarantined ones to tables of their own; returns the quarantine."""
+    return _written(quality.carbon_validation(_carbon_all(spark, tables_dir)), "carbon")
+
+
+def _written(sides, name):
+    passing, quarantine = sides
+    write_table(passing, f"{name}-passing")
+    return write_table(quarantine, f"{name}-quarantine")
 
 
 # Approximate aggregates.
@@ -319,8 +330,8 @@ def schema_drift_check(spark, tables_dir):
     from greenledger.schemas import BILLING_REPORT_SCHEMA, CARBON_REPORT_SCHEMA
 
     actual = {
-        "billing_export": spark.read.parquet(billing_path(tables_dir)).schema,
-        "carbon_export": spark.read.parquet(carbon_path(tables_dir)).schema,
+        "billing_export": file_schemas(spark, billing_path(tables_dir)),
+        "carbon_export": file_schemas(spark, carbon_path(tables_dir)),
     }
     required = {"billing_export": BILLING_REPORT_SCHEMA, "carbon_export": CARBON_REPORT_SCHEMA}
     return quality.schema_drift(spark, actual, required)
@@ -336,10 +347,10 @@ def spend_forecast(spark, tables_dir, horizon=3):
 def emissions_forecast(spark, tables_dir, horizon=3):
     from greenledger.operators import forecast
 
-    return forecast.emissions_forecast(_billing(spark, tables_dir), _carbon(spark, tables_dir), horizon)
+    return forecast.emissions_forecast(_billing(spark, tables_dir), _carbon_all(spark, tables_dir), horizon)
 
 
 def project_emission_clusters(spark, tables_dir, k=5):
     from greenledger.operators import clusters
 
-    return clusters.project_emission_clusters(_billing(spark, tables_dir), _carbon(spark, tables_dir), k)
+    return clusters.project_emission_clusters(_billing(spark, tables_dir), _carbon_all(spark, tables_dir), k)

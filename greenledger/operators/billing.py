@@ -138,20 +138,20 @@ def project_label_pairs(billing: DataFrame) -> DataFrame:
 def project_labels(billing: DataFrame) -> DataFrame:
     """One sorted label array per project number, as the report attaches it.
 
-    ``collect_set`` removes repeated pairs during the map-side partial
-    aggregation, so each task ships only the distinct pairs it saw; the hot
-    project's lines never travel to one reducer.
+    Repeated pairs go before anything is collected, already within each task,
+    so the hot project's lines never travel to one reducer.
     """
-    return (
-        label_elements(billing)
-        .groupBy("project_number")
-        .agg(F.sort_array(F.collect_set(F.struct("key", "value"))).alias("labels"))
-    )
+    return label_arrays(project_label_pairs(billing))
+
+
+def label_arrays(pairs: DataFrame) -> DataFrame:
+    """One sorted label array per project from distinct (project number, key, value)."""
+    return pairs.groupBy("project_number").agg(F.sort_array(F.collect_list(F.struct("key", "value"))).alias("labels"))
 
 
 def _sorted_distinct_values(col: str) -> Column:
-    """Sorted distinct values of a string column, NULL kept and first."""
-    wrapped = F.sort_array(F.collect_set(F.struct(F.col(col).alias("v"))))
+    """Sorted values of a string column without repeats in its group, NULL kept and first."""
+    wrapped = F.sort_array(F.collect_list(F.struct(F.col(col).alias("v"))))
     return F.transform(wrapped, lambda s: s["v"])
 
 
@@ -159,6 +159,7 @@ def label_history(billing: DataFrame) -> DataFrame:
     """The values of each label key per project and invoice month."""
     return (
         label_elements(billing, invoice_month().alias("usage_month"))
+        .distinct()
         .groupBy("project_number", "key", "usage_month")
         .agg(_sorted_distinct_values("value").alias("values"))
     )
@@ -167,7 +168,7 @@ def label_history(billing: DataFrame) -> DataFrame:
 def label_conflicts(billing: DataFrame) -> DataFrame:
     """Project keys that have carried two or more distinct values (NULL is a value)."""
     return (
-        label_elements(billing)
+        project_label_pairs(billing)
         .groupBy("project_number", "key")
         .agg(_sorted_distinct_values("value").alias("values"))
         .withColumn("value_count", F.size("values").cast("bigint"))
@@ -182,12 +183,13 @@ def project_renames(billing: DataFrame) -> DataFrame:
         F.col("project.name").alias("name"),
         invoice_month().alias("usage_month"),
     )
+    named = lines.groupBy("project_number", "name").agg(F.min("usage_month").alias("first"), F.max("usage_month").alias("last"))
     return (
-        lines.groupBy("project_number")
+        named.groupBy("project_number")
         .agg(
-            F.sort_array(F.collect_set("name")).alias("names"),
-            F.min("usage_month").alias("first_month"),
-            F.max("usage_month").alias("last_month"),
+            F.sort_array(F.collect_list("name")).alias("names"),
+            F.min("first").alias("first_month"),
+            F.max("last").alias("last_month"),
         )
         .where(F.size("names") >= 2)
     )

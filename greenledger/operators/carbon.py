@@ -35,10 +35,6 @@ def carbon_scopes(carbon: DataFrame, *extra: str) -> DataFrame:
     return carbon.select(*carbon_keys(carbon), *[F.col(e) for e in extra], *measures)
 
 
-def carbon_key_columns() -> list[str]:
-    return list(K5)
-
-
 def carbon_latest_version(carbon: DataFrame) -> DataFrame:
     """Rows of the newest carbon_model_version per key (NULL key parts equal); ties all kept.
 

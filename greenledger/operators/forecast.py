@@ -1,12 +1,16 @@
-"""Monthly forecasts per project from a least-squares trend over recent months.
+"""Monthly forecasts per project from a least-squares trend over all months.
 
 Series: one value per project (and currency, for money) per month, dense from
 the project's first month to the last month in the data. A month with no lines
 (or no emissions) counts as 0, so a project that stopped is forecast from its
 zeros, not from its last busy month.
 
-Model: an ordinary least-squares line through the last ``window`` months of
-each series, fitted with Spark's regression aggregates (``regr_slope``,
+Money counts in the month in which the usage happened, not in the one that
+invoiced it, so lines that are invoiced late don't end every series in months
+with next to nothing. A last month without usage on its last day is
+unfinished and left out.
+
+Model: an ordinary least-squares line through all months of each series, fitted with Spark's regression aggregates (``regr_slope``,
 ``regr_intercept``, ``regr_sxx``, ...) in one grouped aggregation. Lines are
 first summed to one row per project and month, so no group ever holds more
 rows than there are months, however hot a project is. The forecast h months
@@ -20,7 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenledger.functions import exact, invoice_month, line_net, round3
+from greenledger.functions import exact, line_net, round3
+from greenledger.functions.dates import month_start_utc, utc_date
 
 Z80 = 1.2816
 
@@ -49,7 +54,7 @@ def dense_series(values: DataFrame, keys: list[str], last_month) -> DataFrame:
 
 
 def trend_forecast(
-    values: DataFrame, keys: list[str], horizon: int = 3, window: int = 12, floor: float | None = None
+    values: DataFrame, keys: list[str], horizon: int = 3, floor: float | None = None
 ) -> DataFrame:
     """Forecast ``value`` per key for the ``horizon`` months after the last month in ``values``.
 
@@ -65,9 +70,8 @@ def trend_forecast(
         )
     series = dense_series(values, keys, last_month).withColumn("x", _month_index(F.col("usage_month")).cast("double"))
     last_x = float(last_month.year * 12 + last_month.month)
-    recent = series.where(F.col("x") > F.lit(last_x - window))
     y, x = F.col("value"), F.col("x")
-    fit = recent.groupBy(*keys).agg(
+    fit = series.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("fit_months"),
         F.regr_slope(y, x).alias("_b"),
         F.regr_intercept(y, x).alias("_a"),
@@ -103,9 +107,9 @@ def trend_forecast(
 
 
 def monthly_project_net_cost(billing: DataFrame) -> DataFrame:
-    """Net cost per project number, currency and invoice month, every line (exact, rounded)."""
+    """Net cost per project number, currency and UTC month of usage, every line (exact, rounded)."""
     lines = billing.select(
-        F.col("project.number").alias("project_number"), "currency", invoice_month().alias("usage_month"),
+        F.col("project.number").alias("project_number"), "currency", month_start_utc("usage_start_time").alias("usage_month"),
         line_net().alias("_net"),
     )
     return lines.groupBy("project_number", "currency", "usage_month").agg(
@@ -113,21 +117,29 @@ def monthly_project_net_cost(billing: DataFrame) -> DataFrame:
     )
 
 
-def spend_forecast(billing: DataFrame, horizon: int = 3, window: int = 12) -> DataFrame:
+def spend_forecast(billing: DataFrame, horizon: int = 3) -> DataFrame:
     """Net cost forecast per project and currency (NULL project: unassigned lines such as tax)."""
-    values = monthly_project_net_cost(billing).where(F.col("usage_month").isNotNull())
-    return trend_forecast(values, ["project_number", "currency"], horizon, window).withColumnRenamed(
+    last_day = billing.agg(F.max(utc_date("usage_start_time")).alias("d")).select(
+        F.when(F.col("d") == F.last_day("d"), F.trunc("d", "month")).otherwise(F.add_months(F.trunc("d", "month"), -1))
+    ).first()[0]
+    values = monthly_project_net_cost(billing).where(F.col("usage_month") <= F.lit(last_day).cast("date"))
+    return trend_forecast(values, ["project_number", "currency"], horizon).withColumnRenamed(
         "forecast", "forecast_net_cost"
     )
 
 
 def monthly_project_emissions(billing: DataFrame, carbon: DataFrame) -> DataFrame:
-    """Total emissions (kg CO2e) per project and month over carbon rows whose key has spend."""
+    """Total emissions (kg CO2e) per project and month over carbon rows whose key has spend.
+
+    Where a key was restated, only its newest model version counts.
+    """
+    from greenledger.operators.carbon import carbon_latest_version
     from greenledger.operators.carbon import carbon_keys
     from greenledger.operators.billing import flat_lines
     from greenledger.schemas import K5
 
     keys = flat_lines(billing).select(*K5).distinct()
+    carbon = carbon_latest_version(carbon)
     rows = carbon.select(*carbon_keys(carbon), F.col("carbon_footprint_total_kgCO2e.location_based").alias("_kg"))
     reaching = rows.join(keys, on=K5, how="left_semi")
     return reaching.groupBy("project_number", "usage_month").agg(
@@ -135,9 +147,9 @@ def monthly_project_emissions(billing: DataFrame, carbon: DataFrame) -> DataFram
     )
 
 
-def emissions_forecast(billing: DataFrame, carbon: DataFrame, horizon: int = 3, window: int = 12) -> DataFrame:
+def emissions_forecast(billing: DataFrame, carbon: DataFrame, horizon: int = 3) -> DataFrame:
     """Emissions forecast per project; forecasts and bands never go below 0."""
     values = monthly_project_emissions(billing, carbon)
-    return trend_forecast(values, ["project_number"], horizon, window, floor=0.0).withColumnRenamed(
+    return trend_forecast(values, ["project_number"], horizon, floor=0.0).withColumnRenamed(
         "forecast", "forecast_kgCO2e"
     )

@@ -30,7 +30,7 @@ def billing_rules() -> list[tuple[str, Column]]:
             | F.col("location.location").isNull(),
         ),
         ("bad_cost", F.col("cost").isNull() | _not_finite(F.col("cost"))),
-        ("bad_currency", ~F.coalesce(F.col("currency").rlike("^[A-Z]{3}$"), F.lit(False))),
+        ("bad_currency", ~F.coalesce(F.col("currency").rlike(r"\A[A-Z]{3}\z"), F.lit(False))),
         ("bad_usage", F.coalesce((amount < 0) | _not_finite(amount), F.lit(False))),
     ]
 
@@ -113,17 +113,19 @@ DRIFT_SCHEMA = "table_name string, field string, expected_type string, found_typ
 def schema_drift(spark, actual: dict, required: dict) -> DataFrame:
     """One row per required leaf path of each table: its expected and found type and a status.
 
-    ``actual`` and ``required`` map table names to schemas. Found types come
-    from the files' own schema (footers only; no rows are read). Extra fields
-    in the inputs are not reported.
+    ``actual`` maps table names to the different schemas of their files,
+    ``required`` to the schema needed. A field has its worst status over all
+    files: missing before mistyped before ok. Only footers are read, and extra
+    fields in the inputs are not reported.
     """
     from greenledger.sources.exports import find_leaf, leaf_paths
 
     rows = []
     for table, schema in required.items():
         for path, expected in leaf_paths(schema):
-            found = find_leaf(actual[table], path)
-            found_text = None if found is None else found.simpleString()
-            status = "missing" if found is None else ("ok" if found == expected else "mistyped")
+            found = [find_leaf(schema, path) for schema in actual[table]]
+            worst = None if None in found else next((t for t in found if t != expected), expected)
+            found_text = None if worst is None else worst.simpleString()
+            status = "missing" if worst is None else ("ok" if worst == expected else "mistyped")
             rows.append((table, path, expected.simpleString(), found_text, status))
     return spark.createDataFrame(rows, DRIFT_SCHEMA)

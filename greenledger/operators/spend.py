@@ -185,9 +185,21 @@ def usage_unit_cost(billing: DataFrame, currency: str) -> DataFrame:
 
 
 def repeated_billing_lines(billing: DataFrame) -> DataFrame:
-    """Lines exported more than once, identical in every field, with their number of copies."""
-    cols = billing.columns
-    return billing.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Lines exported more than once, identical in every field, with their number of copies.
+
+    Lines are compared by their text, which tells 0.0 from -0.0. Only lines whose
+    hash occurs again, a small share, are moved as a whole.
+    """
+    text = F.to_json(F.struct(*billing.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    lines = billing.withColumn("_hash", F.xxhash64(text))
+    again = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    return (
+        lines.join(again, "_hash", "left_semi")
+        .groupBy(text.alias("_text"))
+        .agg(F.first(F.struct(*billing.columns)).alias("_line"), F.count(F.lit(1)).alias("copies"))
+        .where("copies > 1")
+        .select("_line.*", "copies")
+    )
 
 
 def unmatched_spend(billing: DataFrame, carbon: DataFrame, currency: str) -> DataFrame:

@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from greenledger.operators.billing import flat_lines, for_currency, label_elements
+from greenledger.operators.billing import flat_lines, for_currency, label_arrays, label_elements
 from greenledger.operators.carbon import carbon_latest_version, carbon_scopes
 from greenledger.operators.report import build_report
 from greenledger.schemas import BILLING_EXPORT_SCHEMA, CARBON_EXPORT_SCHEMA, LABEL, REPORT_SCHEMA
 from greenledger.sources.stored import Manifest, commit, latest, new_folder, read_folders
 
 MONTH_PART = "_month"
+# Stands for rows without a month.
+NO_MONTH = "none"
+FILES_PER_MONTH = 4
 LABEL_PAIRS_SCHEMA = T.StructType(
     [T.StructField("project_number", T.StringType(), True), *LABEL.fields]
 )
@@ -42,7 +45,10 @@ def _write_by_month(spark: SparkSession, rows: DataFrame, month: F.Column, root:
                     months: list[str]) -> dict[str, list[str]]:
     """Write rows split by month into one new folder; the folder of each listed month ([] if it got none)."""
     folder = new_folder(root, label)
-    rows.withColumn(MONTH_PART, F.date_format(month, "yyyy-MM-dd")).write.partitionBy(MONTH_PART).parquet(folder)
+    rows = rows.withColumn(MONTH_PART, F.coalesce(F.date_format(month, "yyyy-MM-dd"), F.lit(NO_MONTH)))
+    # A month's rows go to a few tasks, not to every one, which would each write a file for it.
+    spread = rows.withColumn("_file", F.floor(F.rand(7) * FILES_PER_MONTH)).repartition(MONTH_PART, "_file").drop("_file")
+    spread.write.partitionBy(MONTH_PART).parquet(folder)
     out = {}
     for m in months:
         leaf = f"{folder}/{MONTH_PART}={m}"
@@ -68,7 +74,7 @@ def merge_carbon_batch(spark: SparkSession, root: str, batch: DataFrame, batch_i
     if batch_id in applied:
         return base
     month = F.trunc("usage_month", "month")
-    months = sorted(r[0].isoformat() for r in batch.select(month).distinct().collect() if r[0] is not None)
+    months = sorted(NO_MONTH if r[0] is None else r[0].isoformat() for r in batch.select(month).distinct().collect())
     stored = read_folders(spark, base.folders(*[f"carbon/{m}" for m in months]), CARBON_EXPORT_SCHEMA)
     merged = carbon_latest_version(stored.unionByName(batch.select(*CARBON_EXPORT_SCHEMA.names)))
     written = _write_by_month(spark, merged, month, root, "carbon", months)
@@ -78,10 +84,11 @@ def merge_carbon_batch(spark: SparkSession, root: str, batch: DataFrame, batch_i
 
 # Billing lines loaded by export time.
 def _window(source: DataFrame, mark: int | None, cutoff: int) -> DataFrame:
-    t = F.unix_micros("export_time")
-    cond = t <= F.lit(cutoff)
+    """Lines exported after ``mark`` and up to ``cutoff``; the bounds reach the Parquet scan."""
+    t = F.col("export_time")
+    cond = t <= F.timestamp_micros(F.lit(cutoff))
     if mark is not None:
-        cond = cond & (t > F.lit(mark))
+        cond = cond & (t > F.timestamp_micros(F.lit(mark)))
     return source.where(cond)
 
 
@@ -154,7 +161,7 @@ def refresh_report(
         month_text = [m.strftime("%Y%m") for m in months]
         in_months = for_currency(lines, currency).where(F.col("invoice.month").isin(month_text))
         carbon_m = carbon.where(F.col("usage_month").isin(months))
-        labels = pairs.groupBy("project_number").agg(F.sort_array(F.collect_set(F.struct("key", "value"))).alias("labels"))
+        labels = label_arrays(pairs.distinct())
         rows = build_report(flat_lines(in_months), carbon_scopes(carbon_m), labels)
         parts.update(_write_by_month(spark, rows, month, root, "report", [m.isoformat() for m in months]))
     return commit(spark, root, base, parts, {**base.meta, "high_water": cutoff_micros})

@@ -12,10 +12,11 @@ currency is compared as data and matches nothing.
 Spark's built-in catalog keeps one namespace level and accepts only letters,
 digits and ``_`` in names. A request names its view and tables as
 ``project.dataset.name``; ``catalog_name`` maps that to the namespace
-``project__dataset`` and the table ``name``. Parts made only of accepted
-characters are used as given; any other character is written as ``_`` plus its
-code point in hex plus ``_`` (``green ops`` becomes ``green_20_ops``), so
-different request names stay different catalog names.
+``project__dataset`` and the table ``name``. Parts of lower-case words and digits
+with single ``_`` between them are used as given. Any other part starts with
+``q_x``, and each character in it but those letters and digits becomes ``_`` and its code point in
+six hex digits (``green ops`` becomes ``q_xgreen_000020ops``). The mapping can be reversed, also in
+a catalog that ignores case, so different request names stay different catalog names.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from greenledger.sources.catalog import qualified, table_exists
 
 REPORT_VIEW_SQL = Path(__file__).with_name("report_view.sql").read_text(encoding="utf-8")
 
-_ACCEPTED = re.compile(r"[A-Za-z0-9_]")
+_AS_GIVEN = re.compile(r"(?!q_x)[a-z0-9]+(_[a-z0-9]+)*")
+_ESCAPED = re.compile(r"[^a-z0-9]")
 
 # The ten settings a request must carry, in request-column order.
 REQUEST_SETTINGS = [
@@ -63,7 +65,7 @@ class MissingSourceTable(LookupError):
 
 def catalog_part(name: str) -> str:
     """One name part in the characters the built-in catalog accepts (see module notes)."""
-    return "".join(ch if _ACCEPTED.fullmatch(ch) else f"_{ord(ch):x}_" for ch in name)
+    return name if _AS_GIVEN.fullmatch(name) else "q_x" + _ESCAPED.sub(lambda c: f"_{ord(c[0]):06x}", name)
 
 
 def catalog_name(project: str, dataset: str, name: str) -> tuple[str, str]:

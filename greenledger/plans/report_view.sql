@@ -17,7 +17,7 @@ WITH lines AS (
            location.zone AS zone,
            CASE
                WHEN invoice.month IS NULL THEN CAST(NULL AS DATE)
-               WHEN invoice.month RLIKE '^[0-9]{4}(0[1-9]|1[0-2])$'
+               WHEN invoice.month RLIKE r'\A[0-9]{4}(0[1-9]|1[0-2])\z'
                    THEN make_date(CAST(substr(invoice.month, 1, 4) AS INT), CAST(substr(invoice.month, 5, 2) AS INT), 1)
                ELSE raise_error(concat('invalid invoice month (expected yyyyMM): ''', invoice.month, ''''))
            END AS usage_month,
@@ -66,12 +66,13 @@ usage AS (
     GROUP BY billing_account_id, service_id, project_number, location, usage_month
 ),
 label_elements AS (
-    SELECT project.number AS project_number, inline(project.labels)
+    SELECT DISTINCT project_number, key, value
+    FROM (SELECT project.number AS project_number, inline(project.labels)
     FROM IDENTIFIER(:billing_table)
-    WHERE project IS NOT NULL
+    WHERE project IS NOT NULL)
 ),
 labels AS (
-    SELECT project_number, sort_array(collect_set(named_struct('key', key, 'value', value))) AS labels
+    SELECT project_number, sort_array(collect_list(named_struct('key', key, 'value', value))) AS labels
     FROM label_elements
     GROUP BY project_number
 )

@@ -3,13 +3,15 @@
 Each reader declares the nested fields it needs and hands that schema to the
 Parquet scan, so only those leaves are read from storage, extra upstream fields
 are ignored, and NULL structs and arrays arrive unchanged. Before reading, the
-actual schema (taken from the file footers) is checked against the declared one:
-a missing or retyped field fails the read with its dotted path, instead of
-surfacing later as silent NULLs.
+schema of every file (from its footer) is checked against the declared one: a
+field that any file lacks or holds under another type fails the read with its
+dotted path, instead of surfacing later as silent NULLs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -70,18 +72,26 @@ def check_schema(actual: T.StructType, required: T.StructType, table: str) -> No
         raise SchemaMismatch(f"{table}: {detail}")
 
 
-def read_declared(spark: SparkSession, path: str, required: T.StructType, table: str) -> DataFrame:
-    """Read Parquet at ``path`` by a declared schema after checking the files carry it."""
-    check_schema(spark.read.parquet(path).schema, required, table)
-    return spark.read.schema(required).parquet(path)
+def file_schemas(spark: SparkSession, path: str, threads: int = 16) -> list[T.StructType]:
+    """The different schemas of the Parquet files at ``path``.
 
+    Spark reads the footers, one small task per file and ``threads`` of them at a
+    time, so this works on any store that Spark can read.
+    """
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return [table.schema]
+    with ThreadPoolExecutor(threads) as pool:
+        found = pool.map(lambda file: spark.read.parquet(file).schema, files)
+        return list({schema.json(): schema for schema in found}.values())
 
-def select_declared(df: DataFrame, required: T.StructType, table: str) -> DataFrame:
-    """Narrow an already loaded DataFrame (a catalog table, a stream) to a declared schema."""
-    check_schema(df.schema, required, table)
-    from greenledger.sources.conform import conform
 
-    return conform(df, required)
+def read_declared(spark: SparkSession, path: str, required: T.StructType, table: str) -> DataFrame:
+    """Read Parquet at ``path`` by a declared schema after checking that every file carries it."""
+    for schema in file_schemas(spark, path):
+        check_schema(schema, required, table)
+    return spark.read.schema(required).parquet(path)
 
 
 def read_billing(spark: SparkSession, path: str) -> DataFrame:

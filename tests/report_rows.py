@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from greenledger.schemas import BILLING_REPORT_SCHEMA, CARBON_REPORT_SCHEMA
+from greenledger.schemas import BILLING_EXPORT_SCHEMA, BILLING_REPORT_SCHEMA, CARBON_REPORT_SCHEMA
 
 SVC = ("S1", "Compute")
 LOC_A = ("L1", "US", "L1", "a")
@@ -90,3 +90,15 @@ def billing_df(spark, rows=None):
 
 def carbon_df(spark, rows=None):
     return spark.createDataFrame(CARBON_ROWS if rows is None else rows, CARBON_REPORT_SCHEMA)
+
+
+def export_df(spark, rows):
+    """Billing lines with every export field; each row is a dict of what differs from the line below."""
+    at = dt.datetime(2024, 1, 31, 12, tzinfo=dt.timezone.utc)
+    usual = {
+        "billing_account_id": "A", "service": {"id": "S1"}, "sku": {"id": "K1"}, "usage_start_time": at, "usage_end_time": at,
+        "project": {"number": "1", "name": "One"}, "resource": {"global_name": "r"}, "location": {"location": "L1"},
+        "export_time": at, "cost": 1.0, "currency": "USD", "currency_conversion_rate": 1.0, "credits": [],
+        "usage": {"amount": 1.0, "unit": "seconds"}, "invoice": {"month": "202401"}, "cost_type": "regular",
+    }
+    return spark.createDataFrame([usual | row for row in rows], BILLING_EXPORT_SCHEMA)

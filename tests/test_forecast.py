@@ -49,7 +49,7 @@ def test_spend_forecast_matches_brute_force(spark, sf0001):
     from greenledger.sources import read_billing_export
 
     billing = read_billing_export(spark, f"{sf0001}/billing_export.parquet")
-    series = monthly_project_net_cost(billing).where("usage_month IS NOT NULL").toPandas()
+    series = monthly_project_net_cost(billing).where("usage_month <= '2024-12-01'").toPandas()
     last = series.usage_month.max()
     got = jobs.spend_forecast(spark, sf0001).where("horizon = 1").toPandas()
     assert len(got) == len(series.groupby(["project_number", "currency"], dropna=False))
@@ -63,7 +63,6 @@ def test_spend_forecast_matches_brute_force(spark, sf0001):
         ys = np.zeros(len(xs))
         for d, v in zip(g.usage_month, g.value):
             ys[idx(d) - idx(first)] = v
-        xs, ys = xs[-12:], ys[-12:]
         want = ys[0] if len(xs) == 1 else np.polyval(np.polyfit(xs, ys, 1), idx(last) + 1)
         row = got[(got.project_number.isna() if proj is None or proj != proj else got.project_number == proj)
                   & (got.currency == cur)]
@@ -71,3 +70,17 @@ def test_spend_forecast_matches_brute_force(spark, sf0001):
         assert row.forecast_net_cost.iloc[0] == pytest.approx(want, abs=2e-3, rel=1e-6)
         checked += 1
     assert checked > 10
+
+
+def test_lines_invoiced_late_do_not_lower_the_forecast(spark):
+    from greenledger.operators.forecast import spend_forecast
+    from report_rows import export_df
+
+    days = [(dt.datetime(2024, m, d, 12, tzinfo=dt.timezone.utc), m + (d == 30)) for m in range(3, 7) for d in (5, 30)]
+    rows = [{"usage_start_time": day, "invoice": {"month": f"2024{invoiced:02d}"}, "cost": 50.0} for day, invoiced in days]
+    got = spend_forecast(export_df(spark, rows), horizon=1).collect()
+    assert [(r.forecast_month, r.forecast_net_cost) for r in got] == [(dt.date(2024, 7, 1), 100.0)]
+    # July has only begun, so it is not taken for a month that cost next to nothing.
+    begun = {"usage_start_time": dt.datetime(2024, 7, 1, 1, tzinfo=dt.timezone.utc), "cost": 1.0}
+    got = spend_forecast(export_df(spark, [*rows, begun]), horizon=1).collect()
+    assert [r.forecast_net_cost for r in got] == [100.0]

@@ -93,10 +93,11 @@ def test_missing_source_fails_before_creating(spark, sources):
 
 def test_catalog_names_stay_distinct():
     assert catalog_part("cost_carbon_usd") == "cost_carbon_usd"
-    assert catalog_part("green ops") == "green_20_ops"
-    assert catalog_part("report_ÿ_usd") == "report__ff__usd"
-    assert catalog_name("finops-lab", "sandbox", "v") == ("finops_2d_lab__sandbox", "v")
-    assert catalog_part("a b") != catalog_part("a-b")
+    assert catalog_part("green ops") == "q_xgreen_000020ops"
+    assert catalog_name("finops-lab", "sandbox", "v") == ("q_xfinops_00002dlab__sandbox", "v")
+    names = ["USD", "usd", "Usd", "green ops", "green_20_ops", "green_000020ops", "q_xgreen_000020ops", "a b", "a-b", "a__b", "a_b", "_a", "ÿ"]
+    assert len({catalog_part(name).lower() for name in names}) == len(names)
+    assert catalog_name("a__b", "c", "v") != catalog_name("a", "b__c", "v")
 
 
 def test_install_statuses(spark, sources):

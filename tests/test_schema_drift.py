@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import types as T
 
 from greenledger import jobs
 from greenledger.operators.quality import schema_drift
 from greenledger.schemas import BILLING_REPORT_SCHEMA
+from greenledger.sources import SchemaMismatch
 
 
 def test_unchanged_exports_are_ok(spark, sf0001):
@@ -24,9 +26,20 @@ def test_drift_statuses(spark):
         for f in BILLING_REPORT_SCHEMA.fields if f.name not in ("usage", "invoice")
     ] + [T.StructField("invoice", T.StringType()), T.StructField("extra", T.LongType())])
     rows = {r.field: (r.expected_type, r.found_type, r.status)
-            for r in schema_drift(spark, {"b": changed}, {"b": BILLING_REPORT_SCHEMA}).collect()}
+            for r in schema_drift(spark, {"b": [BILLING_REPORT_SCHEMA, changed]}, {"b": BILLING_REPORT_SCHEMA}).collect()}
     assert rows["cost"] == ("double", "string", "mistyped")
     assert rows["usage.unit"] == ("string", None, "missing")
     assert rows["invoice.month"] == ("string", None, "missing")
     assert rows["currency"] == ("string", "string", "ok")
     assert "extra" not in rows
+
+
+def test_a_field_that_one_file_lacks_fails_the_read(spark, sf0001, scratch):
+    whole = spark.read.parquet(f"{sf0001}/billing_export.parquet")
+    whole.coalesce(1).write.parquet(f"{scratch}/billing_export.parquet")
+    whole.drop("cost").coalesce(1).write.mode("append").parquet(f"{scratch}/billing_export.parquet")
+    spark.read.parquet(f"{sf0001}/carbon_export.parquet").write.parquet(f"{scratch}/carbon_export.parquet")
+    with pytest.raises(SchemaMismatch, match="cost missing"):
+        jobs.billing_scan(spark, scratch)
+    found = {r.field: r.status for r in jobs.schema_drift_check(spark, scratch).collect() if r.table_name == "billing_export"}
+    assert found.pop("cost") == "missing" and set(found.values()) == {"ok"}

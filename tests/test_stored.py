@@ -53,6 +53,19 @@ def test_merge_rules_and_rerun(spark, scratch):
     assert len(rows_of(inc.stored_carbon(spark, root))) == 4
 
 
+def test_rows_without_a_month_survive_a_merge(spark, scratch):
+    root = os.path.join(scratch, "carbon")
+    for batch in ("d1", "d2"):
+        inc.merge_carbon_batch(spark, root, carbon_df(spark, [carbon_row(batch, "1", None, 7, 1.0)]), batch)
+    assert [r[0] for r in rows_of(inc.stored_carbon(spark, root))] == ["d1", "d2"]
+
+
+def test_the_export_time_range_reaches_the_scan(spark, sf0001, capsys):
+    inc._window(spark.read.parquet(f"{sf0001}/billing_export.parquet"), 10**15, 2 * 10**15).explain("formatted")
+    pushed = next(x for x in capsys.readouterr().out.splitlines() if "PushedFilters" in x)
+    assert "GreaterThan(export_time" in pushed and "LessThanOrEqual(export_time" in pushed
+
+
 def billing_rows(spark):
     base = spark.createDataFrame([], BILLING_EXPORT_SCHEMA)
     times = ["2024-01-01 10:00:00", "2024-01-01 10:00:00", "2024-01-02 00:00:00", "2024-02-03 00:00:00"]
