@@ -6,7 +6,8 @@ heavy part:
 
 1. Linked sets share most shingles, so they share some among the smallest hashes
    of each. Only these are compared across the corpus, and a document most of
-   whose shingles are its own drops out.
+   whose shingles are its own drops out. The documents left are compared again by more of their
+   hashes, which parts those that only quote the same passage.
 2. Of what is left, small sets enumerate all pairs of their rarest shared
    shingles and meet where a pair is equal. Large sets, for which that would be
    too many, are entered in inverted lists by single shingles. The size that
@@ -31,6 +32,9 @@ from greenledger.llm.shingles import shingle_sets
 SIMILAR = 75
 # Shingles that one task compares at once; larger groups are cut into blocks of this size.
 BLOCK_SHINGLES = 4_000_000
+# The share of their size that linked sets are sure to have in common among the shingles compared: a
+# twentieth over the whole corpus, a quarter over the documents left.
+FIRST_PART, SECOND_PART = 20, 4
 # Entries of an inverted list that are scanned in the time that one row takes to be shuffled.
 ENTRIES_PER_ROW = 500
 
@@ -40,10 +44,10 @@ def least_overlap(n):
     return -(-n * SIMILAR // 100)
 
 
-def early(shingles: np.ndarray) -> np.ndarray:
-    """The smallest hashes of a set: so many that linked sets share a twentieth of their size there, and two at least."""
+def early(shingles: np.ndarray, part: int) -> np.ndarray:
+    """The smallest hashes of a set: so many that linked sets share 1 / ``part`` of their size there, and two at least."""
     n = len(shingles)
-    return shingles[: n - least_overlap(n) + max(2, n // 20)]
+    return shingles[: n - least_overlap(n) + max(2, n // part)]
 
 
 def _texts(batches):
@@ -62,14 +66,19 @@ def _sizes(batches):
         )
 
 
-def _early_shingles(batches):
-    for ids, sets in _texts(batches):
-        found = [early(s) for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(ids.to_numpy(zero_copy_only=False), [len(f) for f in found]), pa.int64()),
-             pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))],
-            names=["doc", "shingle"],
-        )
+def early_shingles(texts: DataFrame, part: int) -> DataFrame:
+    """Rows ``(doc, shingle)`` with the ``early`` shingles of ``(doc, text)``."""
+
+    def run(batches):
+        for ids, sets in _texts(batches):
+            found = [early(s, part) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids.to_numpy(zero_copy_only=False), [len(f) for f in found]), pa.int64()),
+                 pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))],
+                names=["doc", "shingle"],
+            )
+
+    return texts.mapInArrow(run, "doc long, shingle long")
 
 
 def _whole_sets(batches):
@@ -97,12 +106,18 @@ def link(rows: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(terms, kind="stable")
     lists = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
     heads = np.searchsorted(terms[order], np.arange(terms.max(initial=-1) + 2))
-    label, scanned = np.arange(len(sets)), np.zeros(len(sets), bool)
+    # A set can only be linked while enough of its shingles stand in other such sets too.
+    open_, before = np.ones(len(sets), bool), -1
+    while open_.sum() != before:
+        before = open_.sum()
+        places = np.bincount(terms, weights=np.repeat(open_, sizes), minlength=len(heads))
+        open_ &= 100 * np.add.reduceat(places[terms] > 1, ends - sizes, dtype=np.int64) >= SIMILAR * sizes
+    label, scanned = np.arange(len(sets)), ~open_
     while True:
-        outside = np.flatnonzero(~scanned & (label != np.bincount(label).argmax()))
-        if not len(outside) and scanned.any() or scanned.all():
+        outside = np.flatnonzero(~scanned & (label != np.bincount(label[open_], minlength=1).argmax()))
+        if not len(outside):
             break
-        at = outside[0] if len(outside) else 0
+        at = outside[0]
         scanned[at] = True
         own = terms[ends[at] - sizes[at] : ends[at]]
         lengths = heads[own + 1] - heads[own]
@@ -138,29 +153,32 @@ def _meeting(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(first, key).select(F.col("doc").alias("a"), "b").where("a <> b").distinct()
 
 
-def least_early(n: Column) -> Column:
+def least_early(n: Column, part: int) -> Column:
     """How many early shingles a set of ``n`` shares with any set linked to it, at least."""
-    return F.greatest(F.lit(2), F.floor(F.ceil(n * SIMILAR / 100) / 20))
+    return F.greatest(F.lit(2), F.floor(F.ceil(n * SIMILAR / 100) / part))
 
 
-def candidates(early_rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Groups of sets that may be linked: ``(doc, cluster)``.
+def shared_shingles(early_rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Early shingles that stand in different sets: ``(doc, shingle, n, places)``.
 
-    ``early_rows`` has ``(doc, shingle)``, ``sets`` one row ``(doc, n, first)`` per
-    document, ``first`` being the smallest document with the same set.
+    ``sets`` has one row ``(doc, n, first)`` per document, ``first`` being the
+    smallest document with the same set, which stands for all of them here.
     """
     same = Window.partitionBy("shingle")
     shared = early_rows.withColumn("low", F.min("doc").over(same)).withColumn("high", F.max("doc").over(same)).where("low < high")
-    # From here on one document stands for all with the same set.
     shared = land(
         shared.select("doc", "shingle").join(sets.where("doc = first").select("doc", "n"), "doc"), "early-shingles"
     )
     common = shared.groupBy("shingle").agg(F.count("*").alias("places")).where("places > 1")
+    return shared.join(common, "shingle")
+
+
+def candidates(shared: DataFrame, part: int) -> DataFrame:
+    """Groups of sets that may be linked, from ``shared_shingles``: ``(doc, cluster)``."""
     ranked = Window.partitionBy("doc").orderBy("places", "shingle")
     rows = (
-        shared.join(common, "shingle")
-        .withColumn("found", F.count("*").over(Window.partitionBy("doc")))
-        .withColumn("keys", F.col("found") - least_early(F.col("n")) + 1)
+        shared.withColumn("found", F.count("*").over(Window.partitionBy("doc")))
+        .withColumn("keys", F.col("found") - least_early(F.col("n"), part) + 1)
         .where("keys >= 1")
         .withColumn("rank", F.row_number().over(ranked)).where("rank <= keys + 1")
     )
@@ -221,7 +239,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sizes = land(texts.mapInArrow(_sizes, "doc long, n long, content binary"), "set-sizes")
     firsts = sizes.where("n > 0").groupBy("content").agg(F.min("doc").alias("first"))
     sets = land(sizes.join(firsts, "content", "left").select("doc", "n", F.coalesce("first", "doc").alias("first")), "sets")
-    found = candidates(texts.mapInArrow(_early_shingles, "doc long, shingle long"), sets)
+    found = shared_shingles(early_shingles(texts, FIRST_PART), sets).groupBy("doc", "n").count()
+    alike = found.where(F.col("count") >= least_early(F.col("n"), FIRST_PART)).select("doc")
+    texts = land(texts.join(land(alike, "alike").hint("shuffle_hash"), "doc"), "alike-texts")
+    found = candidates(shared_shingles(early_shingles(texts, SECOND_PART), sets), SECOND_PART)
     found = found.join(sets.select("doc", "n").distinct(), "doc")
     before = Window.partitionBy("cluster").orderBy("doc").rowsBetween(Window.unboundedPreceding, -1)
     found = land(found.select(
