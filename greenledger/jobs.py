@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greenledger.operators import approx, billing as bl, carbon as cb, emissions as em, quality, report, spend
+from greenledger.operators import approx, attribution, billing as bl, carbon as cb, emissions as em, quality, report, savings, spend
 from greenledger.sources import read_billing, read_billing_export, read_carbon, read_carbon_export
 from greenledger.sources.exports import file_schemas
 from greenledger.sources.stored import write_table
@@ -106,6 +106,10 @@ def cost_carbon_report_converted(spark, tables_dir):
     return report.cost_carbon_report_converted(_billing_all(spark, tables_dir), _carbon(spark, tables_dir))
 
 
+def report_by_usage_month(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return report.report_by_usage_month(_billing_all(spark, tables_dir), _carbon(spark, tables_dir), currency)
+
+
 # Emission totals over rows that reach the report.
 def scope_split_by_month(spark, tables_dir, currency=DEFAULT_CURRENCY):
     return em.scope_split(_billing(spark, tables_dir), _carbon(spark, tables_dir), currency, "usage_month")
@@ -220,6 +224,31 @@ def unmatched_spend_emission_estimate(spark, tables_dir, currency=DEFAULT_CURREN
     return spend.unmatched_spend_emission_estimate(_billing(spark, tables_dir), _carbon(spark, tables_dir), currency)
 
 
+# Who bears costs and emissions.
+def credit_coverage_by_service(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return attribution.credit_coverage_by_service(_billing_all(spark, tables_dir), currency)
+
+
+def label_chargeback_reconciliation(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return attribution.label_chargeback_reconciliation(_billing(spark, tables_dir), currency)
+
+
+def shared_cost_allocation(spark, tables_dir):
+    return attribution.shared_cost_allocation(_billing(spark, tables_dir))
+
+
+def resource_emissions(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return attribution.resource_emissions(_billing_all(spark, tables_dir), _carbon_all(spark, tables_dir), currency)
+
+
+def greener_location_savings(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return savings.greener_location_savings(_billing(spark, tables_dir), _carbon_all(spark, tables_dir), currency)
+
+
+def spend_commitment_advice(spark, tables_dir, currency=DEFAULT_CURRENCY, discount=0.46):
+    return savings.spend_commitment_advice(_billing_all(spark, tables_dir), currency, discount)
+
+
 # Labels and data quality.
 def label_history(spark, tables_dir):
     return bl.label_history(_billing(spark, tables_dir))
@@ -245,6 +274,10 @@ def carbon_latest_version(spark, tables_dir):
     return cb.carbon_latest_version(_carbon_all(spark, tables_dir))
 
 
+def carbon_restatement_changes(spark, tables_dir):
+    return cb.carbon_restatement_changes(_carbon_all(spark, tables_dir))
+
+
 def report_repeated_emissions(spark, tables_dir, currency=DEFAULT_CURRENCY):
     return report.report_repeated_emissions(_billing(spark, tables_dir), _carbon(spark, tables_dir), currency)
 

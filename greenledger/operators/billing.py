@@ -19,11 +19,12 @@ def for_currency(billing: DataFrame, currency: str) -> DataFrame:
     return billing.where(F.col("currency") == F.lit(currency))
 
 
-def flat_lines(billing: DataFrame, rate: Column | None = None) -> DataFrame:
+def flat_lines(billing: DataFrame, rate: Column | None = None, month: Column | None = None) -> DataFrame:
     """One flat row per line: the grouping fields lifted out of their structs,
     the invoice month parsed, and the exact net cost (decimal) beside the cost.
 
     With ``rate``, cost and net are converted by dividing each amount by it.
+    ``month`` takes the place of the invoice month.
     """
     cost = F.col("cost") if rate is None else exact(F.col("cost") / rate)
     return billing.select(
@@ -37,7 +38,7 @@ def flat_lines(billing: DataFrame, rate: Column | None = None) -> DataFrame:
         F.col("location.country").alias("country"),
         F.col("location.region").alias("region"),
         F.col("location.zone").alias("zone"),
-        invoice_month().alias("usage_month"),
+        (invoice_month() if month is None else month).alias("usage_month"),
         F.col("currency"),
         cost.alias("cost"),
         line_net(rate=rate).alias("net"),

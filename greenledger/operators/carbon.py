@@ -83,6 +83,26 @@ def carbon_total_mismatch(carbon: DataFrame) -> DataFrame:
     )
 
 
+def carbon_restatement_changes(carbon: DataFrame) -> DataFrame:
+    """Per key and restated model version, what changed against the version before it.
+
+    Rows are summed by key and version first, so the window sees one row per version.
+    """
+    version = "carbon_model_version"
+    sums = (
+        carbon_scopes(carbon, version)
+        .where(F.col(version).isNotNull())
+        .groupBy(*K5, version)
+        .agg(*[F.sum(exact(c)).alias(c) for c in SCOPE_COLUMNS])
+    )
+    w = Window.partitionBy(*K5).orderBy(version)
+    names = ["scope1_change", "scope2_change", "scope3_change", "total_change"]
+    changes = [(F.col(c) - F.lag(c).over(w)).cast("double").alias(n) for c, n in zip(SCOPE_COLUMNS, names)]
+    return sums.select(*K5, version, F.lag(version).over(w).alias("previous_version"), *changes).where(
+        F.col("previous_version").isNotNull()
+    )
+
+
 def scope_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Exact sums of the four rounded measures per group (NULLs skipped, NULL if all NULL)."""
     return rows.groupBy(*keys).agg(*[round3(F.sum(exact(c))).alias(c) for c in SCOPE_COLUMNS])
@@ -149,6 +169,25 @@ SELECT billing_account_id, usage_month,
 FROM carbon_export
 """
 
+CARBON_RESTATEMENT_CHANGES_SQL = """
+WITH sums AS (
+    SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
+           location.location AS location, usage_month, carbon_model_version AS version,
+           SUM(ROUND(CAST(carbon_footprint_kgCO2e.scope1 AS DECIMAL(28, 9)), 3)) AS s1,
+           SUM(ROUND(CAST(carbon_footprint_kgCO2e.scope2.location_based AS DECIMAL(28, 9)), 3)) AS s2,
+           SUM(ROUND(CAST(carbon_footprint_kgCO2e.scope3 AS DECIMAL(28, 9)), 3)) AS s3,
+           SUM(ROUND(CAST(carbon_footprint_total_kgCO2e.location_based AS DECIMAL(28, 9)), 3)) AS t
+    FROM carbon_export
+    GROUP BY ALL
+)
+SELECT billing_account_id, service_id, project_number, location, usage_month, version, lag(version) OVER w AS previous,
+       CAST(s1 - lag(s1) OVER w AS DOUBLE), CAST(s2 - lag(s2) OVER w AS DOUBLE),
+       CAST(s3 - lag(s3) OVER w AS DOUBLE), CAST(t - lag(t) OVER w AS DOUBLE)
+FROM sums
+WINDOW w AS (PARTITION BY billing_account_id, service_id, project_number, location, usage_month ORDER BY version)
+QUALIFY previous IS NOT NULL
+"""
+
 DUPLICATE_CARBON_KEYS_SQL = """
 SELECT billing_account_id, service.id AS service_id, project.number AS project_number,
        location.location AS location, usage_month, count(*) AS row_count,
