@@ -17,11 +17,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from greenledger.llm.shared import land
 
 BLOCK_ROWS = 16384
 STRIP_ROWS = 256
+# Components that are gathered at once when pairs are recomputed in double precision.
+EXACT_COMPONENTS = 1 << 22
 PACKED = "block long, dim int, ids binary, vectors binary, codes binary, scales binary, errors binary"
 FOUND = "query_id long, vec_id long, score double"
 
@@ -35,30 +38,32 @@ def usable(vector: Column) -> Column:
 
 def pack(rows: pd.DataFrame) -> pd.DataFrame:
     """One block of vectors of the same length, with int8 codes, their scales and the norms of what they miss."""
-    x = np.array(rows["vector"].tolist(), dtype=np.float64)
+    if rows["id"].duplicated().any():
+        rows = rows.assign(order=rows["vector"].map(tuple)).sort_values(["id", "order"]).drop_duplicates("id")
+    stored = np.array(rows["vector"].tolist())
+    x = stored.astype(np.float64)
     scales = np.abs(x).max(axis=1) / 127
     scales = np.where(scales > 0, scales, np.finfo(float).tiny)
     codes = np.rint(x / scales[:, None]).clip(-127, 127).astype(np.int8)
     errors = np.linalg.norm(x - codes * scales[:, None], axis=1)
     return pd.DataFrame({
         "block": [rows["block"].iloc[0]], "dim": [x.shape[1]], "ids": [rows["id"].to_numpy(np.int64).tobytes()],
-        "vectors": [x.tobytes()], "codes": [codes.tobytes()], "scales": [scales.tobytes()], "errors": [errors.tobytes()],
+        "vectors": [stored.tobytes()], "codes": [codes.tobytes()], "scales": [scales.tobytes()], "errors": [errors.tobytes()],
     })
 
 
-def blocks(vectors: DataFrame, n_rows: int) -> DataFrame:
-    """Pack ``(id, dim, vector)`` into blocks of about ``n_rows`` vectors, spread by hash of the id."""
-    n_blocks = max(1, -(-vectors.count() // n_rows))
+def blocks(vectors: DataFrame, n_blocks: int) -> DataFrame:
+    """Pack ``(id, dim, vector)`` into ``n_blocks`` blocks per vector length, spread by hash of the id."""
     return (
         vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
         .groupBy("dim", "block").applyInPandas(pack, PACKED)
     )
 
 
-def _unpack(row: dict, prefix: str):
+def _unpack(row: dict, prefix: str, kind: type):
     read = lambda name, kind: np.frombuffer(row[prefix + name], kind)
     d = row["dim"]
-    return (read("ids", np.int64), read("vectors", np.float64).reshape(-1, d), read("codes", np.int8).reshape(-1, d),
+    return (read("ids", np.int64), read("vectors", kind).astype(np.float64).reshape(-1, d), read("codes", np.int8).reshape(-1, d),
             read("scales", np.float64), read("errors", np.float64))
 
 
@@ -83,7 +88,9 @@ def tile_nearest(queries, base, k: int):
         else:
             floor = -np.inf
         i, j = np.nonzero((near + bound >= floor) & ~own)
-        score = np.einsum("nd,nd->n", q[rows][i], b[j])
+        step = max(1, EXACT_COMPONENTS // q.shape[1])
+        score = np.concatenate([np.empty(0), *(
+            np.einsum("nd,nd->n", q[rows][i[n : n + step]], b[j[n : n + step]]) for n in range(0, len(i), step))])
         order = np.lexsort((b_ids[j], -score, i))
         i, j, score = i[order], j[order], score[order]
         rank = np.arange(len(i)) - np.searchsorted(i, i)
@@ -100,26 +107,30 @@ def nearest(
     Returns ``query_id, rank, vec_id, score``, nearest first, ties to the smaller
     id; a query doesn't find rows with its own id. Vectors that are null, empty,
     all zero or hold a null or non-finite component neither ask nor are found,
-    and vectors of different lengths never meet. Queries with no candidate give
-    no rows; other columns are ignored.
+    and vectors of different lengths never meet. Rows without an id take no
+    part, and of rows with the same id and length one does, that with the smallest
+    vector. Queries with no candidate give no rows; other columns are ignored.
+
+    Every tile is a key of its own in the join, so tiles spread over all tasks.
     """
-    rows = land(
-        vectors.where(usable(F.col(vector_col))).select(
-            F.col(id_col).cast("long").alias("id"), F.size(vector_col).alias("dim"),
-            F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"),
-        ),
-        "vectors",
-    )
-    base = land(blocks(rows.select("id", "dim", "vector"), block_rows), "vector-blocks")
-    asking = blocks(rows.where("asks").select("id", "dim", "vector"), block_rows // 8)
+    single = vectors.schema[vector_col].dataType.elementType == T.FloatType()
+    kind, stored = (np.float32, "array<float>") if single else (np.float64, "array<double>")
+    rows = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col)))
+    columns = [F.col(id_col).cast("long").alias("id"), F.size(vector_col).alias("dim"), F.col(vector_col).cast(stored).alias("vector")]
+    n_base = max(1, -(-vectors.count() // block_rows))
+    n_asking = max(1, -(-vectors.where(is_query).count() // (block_rows // 4)))
+    base = land(blocks(rows.select(columns), n_base), "vector-blocks")
+    asking = land(blocks(rows.where(is_query).select(columns), n_asking), "query-blocks")
     asking = asking.select("dim", *[F.col(c).alias(f"q_{c}") for c in ("block", "ids", "vectors", "codes", "scales", "errors")])
-    tiles = base.join(asking, "dim").repartition(F.col("block"), F.col("q_block"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    tiles = base.withColumn("q_block", every(n_asking)).join(
+        asking.withColumn("block", every(n_base)).hint("merge"), ["dim", "block", "q_block"])
 
     def search(batches):
         for batch in batches:
             for n in range(batch.num_rows):
                 row = batch.slice(n, 1).to_pylist()[0]
-                for found in tile_nearest(_unpack(row, "q_"), _unpack(row, ""), k):
+                for found in tile_nearest(_unpack(row, "q_", kind), _unpack(row, "", kind), k):
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
 
     def merge(batches):
