@@ -66,7 +66,10 @@ def format_tool_chats(messages: DataFrame, tools: Tools) -> DataFrame:
     first_calls = rows.where(is_call).groupBy("conv_id", "call_id").agg(F.min("turn").alias("call_turn"))
     answers = rows.where(is_result & F.col("call_id").isNotNull()).select("conv_id", "call_id").distinct().withColumn("has_answer", F.lit(True))
     links = first_calls.join(answers.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
-    linked = rows.join(links.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
+    # Messages without an identifier have nothing to be joined to and stay where they are.
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    linked = rows.where(named).join(links.hint("shuffle_hash"), ["conv_id", "call_id"], "left").unionByName(
+        rows.where(~named), allowMissingColumns=True)
     status = (
         F.when(is_result & F.col("call_turn").isNull(), "orphan").when(is_result, "result")
         .when(~is_call, "message").when(F.col("turn") > F.col("call_turn"), "repeated")
