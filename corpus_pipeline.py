@@ -2,6 +2,9 @@
 
 Every stage takes what the one before it kept, and its result is written before
 the next one reads it, so a run that loses executors repeats a stage at most.
+Columns that documents have besides their own pass through every stage but the
+last. Documents without an id go in the first stage, and rows that share an id
+stay or go together.
 """
 
 from __future__ import annotations
@@ -41,9 +44,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every document as often as its source's budget says, as that many rows."""
-    copies = mix(docs).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies.hint("shuffle_hash"), "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    times = mix(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    taken = docs.join(times.hint("shuffle_hash"), docs["doc_id"] == times["id"])
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return taken.select(F.explode(F.array_repeat(row, times["copies"])).alias("row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def repeated_payloads(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
         pages.select("page_id", F.octet_length(payload).alias("n"), F.unhex(F.sha1(payload)).alias("sha1")), "payloads"
     ).where(F.col("n") >= min_bytes)
     first = digests.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
-    return digests.join(first.where("copies > 1"), "sha1").where("page_id > refers_to").select("page_id", "refers_to")
+    return digests.join(first.where("copies > 1"), "sha1").where("page_id > refers_to").select("page_id", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
@@ -75,9 +75,11 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
     the smallest id is stored and the others become revisit records. A null html
-    is an empty payload, and a null url is written as ``about:blank``. A task
+    is an empty payload, and a null url is written as ``about:blank``. Pages
+    without an id are left out; repeated rows give a record each. A task
     that runs twice writes two files; the index names only the one that counts.
     """
+    pages = pages.where("page_id is not null")
     revisits = land(repeated_payloads(pages, min_bytes), "revisits")
 
     def write(batches):

@@ -233,9 +233,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns ``id_col, n_shingles, component_id``: the size of the document's set
     and the smallest id that links lead to, its own included. Texts without a word, and
     null texts, have an empty set and are linked with nothing. Ids are whole
-    numbers; rows that repeat one give equal rows. An empty table gives an empty one, and other columns are ignored.
+    numbers; rows that repeat one give equal rows, and rows without one are left out. An empty table gives an empty one, and other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc is not null")
     sizes = land(texts.mapInArrow(_sizes, "doc long, n long, content binary"), "set-sizes")
     firsts = sizes.where("n > 0").groupBy("content").agg(F.min("doc").alias("first"))
     sets = land(sizes.join(firsts, "content", "left").select("doc", "n", F.coalesce("first", "doc").alias("first")), "sets")

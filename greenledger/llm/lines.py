@@ -88,23 +88,25 @@ def drop_repeated_lines(
     """``docs`` with later repeated runs of lines deleted from the text.
 
     All columns stay as they are but for the text; ``lines_before`` and
-    ``lines_removed`` are added. Every run of three lines or more that also stands
+    ``lines_removed`` are added, in place of any that have these names. Every run of three lines or more that also stands
     at an earlier place loses its later copy, but for at most one line at either
     end; the first place always stays whole. A text whose lines are all repeats
     becomes empty. Null texts stay null, rows with a null id are left alone, and
     an empty table gives an empty one.
     """
-    removed = repeated_runs(docs, id_col, text_col, min_chars).groupBy(F.col("doc").alias("_doc")).agg(
-        F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("_removed")
+    removed = repeated_runs(docs, id_col, text_col, min_chars).groupBy("doc").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("removed")
     )
-    lines = F.split(F.col(text_col), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(
+    old = F.col("row")[text_col]
+    lines = F.split(old, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+    text = F.when(F.col("removed").isNull(), old).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     )
-    joined = docs.join(removed.hint("shuffle_hash"), F.col(id_col) == F.col("_doc"), "left")
-    return joined.select(
-        *[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
-        F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)).alias("lines_before"),
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("lines_removed"),
+    rows = docs.select(F.col(id_col).alias("doc"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    others = [c for c in docs.columns if c not in ("lines_before", "lines_removed")]
+    return rows.join(removed.hint("shuffle_hash"), "doc", "left").select(
+        *[(text if c == text_col else F.col("row")[c]).alias(c) for c in others],
+        F.when(old.isNull(), 0).otherwise(F.size(lines)).alias("lines_before"),
+        F.coalesce(F.size("removed"), F.lit(0)).alias("lines_removed"),
     )

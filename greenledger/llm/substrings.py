@@ -304,11 +304,11 @@ def without_repeats(
     remaining bytes where some were removed, and is null where the text stays as it
     is. Repeats are judged on the input, so no copy survives; they may overlap
     or stand in the same text, but never reach from one text into another. Null texts
-    count as empty. Ids are whole numbers and tell rows apart; an empty table gives an empty one, and
+    count as empty. Ids are whole numbers and tell rows apart; rows without one are left out; an empty table gives an empty one, and
     other columns are ignored. Anchor strings at more than ``most_places`` places are compared by
     counting windows, with the same result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc is not null")
     described = land(texts.mapInArrow(_described, "doc long, n_bytes long, sha256 string"), "text-digests")
     copies = described.groupBy("sha256").agg(F.count("*").alias("copies"), F.min("doc").alias("first"))
     described = land(described.join(copies, "sha256"), "text-copies")
