@@ -1,85 +1,73 @@
 """Delete runs of lines that an earlier place in the corpus already has.
 
-Neighbouring lines are hashed in pairs. Of every WINDOW pairs in a row the one
-with the smallest hash is a fingerprint (winnowing), so two places that share
-WINDOW + 1 lines or more always share a fingerprint. Each fingerprint is joined
-to its first place in the corpus, the match is extended line by line in both
-directions, and the later run is deleted. All of it is DataFrame work: minima
-per fingerprint are combined before they are shuffled, and a line that is in
-very many documents meets one first place, never all others.
+From every line on, the fewest lines that hold ``min_chars`` characters form a
+passage, and so do the fewest lines up to it. The passages of two equal runs are
+equal, and those of a run with ``min_chars`` characters or more cover all of it.
+So a run is repeated just where its passages are, wherever else parts of it
+stand, and each passage needs nothing but its first place in the corpus. All of
+it is DataFrame work: first places are minima, which are combined before they
+are shuffled, and a line that is in very many documents meets one first place,
+never all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenledger.llm.shared import land
 
-WINDOW = 2
 
+def _passages(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
+    """Rows ``(doc, print, chars, first, last)``: a passage's hash and length, and its first and last line.
 
-def _fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows ``(doc, print, at, around)``: a fingerprint, its first line and the lines around it.
-
-    Lines without a word are passed over. ``around`` holds hash, length and
-    number of up to WINDOW lines on either side of the pair, the pair included.
+    Lines without a word are passed over.
     """
-    lines = F.transform(
-        F.split(F.col(text_col), "\n"),
-        lambda x, i: F.struct(F.xxhash64(F.trim(x)).alias("hash"), F.length(F.trim(x)).alias("n"), i.alias("line")),
-    )
-    rows = docs.select(F.col(id_col).alias("doc"), F.filter(lines, lambda x: x["n"] > 0).alias("lines")).where(
-        (F.size("lines") > WINDOW) & F.col("doc").isNotNull()
-    )
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.size("lines") - 2),
-        lambda i: F.struct(
-            F.xxhash64(F.get("lines", i)["hash"], F.get("lines", i + 1)["hash"]).alias("print"), i.alias("at")
-        ),
+    # Rows may share an id, so each text gets a number; written once, the numbers can't change when a task is repeated.
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc"), F.split(F.col(text_col), "\n").alias("lines")
     )
-    rows = rows.withColumn("pairs", pairs)
-    minima = F.transform(
-        F.sequence(F.lit(1), F.size("pairs") - WINDOW + 1), lambda i: F.array_min(F.slice("pairs", i, WINDOW))
+    words = F.trim("words")
+    lines = texts.select("row", "doc", F.posexplode("lines").alias("line", "words")).select(
+        "row", "doc", "line", F.xxhash64(words).alias("hash"), F.length(words).alias("n")
     )
-    rows = rows.withColumn("pick", F.explode(F.array_distinct(minima)))
-    at = F.col("pick.at")
-    first = F.greatest(at - WINDOW, F.lit(0))
-    return rows.select(
-        "doc", "pick.print", "pick.at",
-        F.slice("lines", F.greatest(at - WINDOW, F.lit(0)) + 1, at - first).alias("before"),
-        F.slice("lines", at + 1, WINDOW + 2).alias("after"),
+    lines = land(lines.where("n > 0"), "lines")
+    text = Window.partitionBy("row")
+    lines = lines.withColumn("end", F.sum("n").over(text.orderBy("line"))).withColumn("start", F.col("end") - F.col("n"))
+    onward = text.orderBy("start").rangeBetween(0, min_chars - 1)
+    back = text.orderBy("end").rangeBetween(1 - min_chars, 0)
+    passages = [
+        F.struct(
+            F.xxhash64(F.collect_list("hash").over(frame)).alias("print"), F.sum("n").over(frame).alias("chars"),
+            F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last"),
+        )
+        for frame in (onward, back)
+    ]
+    both = lines.select("doc", F.array(*passages).alias("both"))
+    return both.select("doc", F.explode(F.array_distinct("both")).alias("passage")).select("doc", "passage.*").where(
+        F.col("chars") >= min_chars
     )
 
 
-def _same(a: Column, b: Column) -> Column:
-    """How many leading lines of two arrays are equal."""
-    n = F.least(F.size(a), F.size(b))
-    differs = F.transform(F.sequence(F.lit(0), n), lambda i: (i == n) | (F.get(a, i)["hash"] != F.get(b, i)["hash"]))
-    return (F.array_position(differs, True) - 1).cast("int")
-
-
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 100) -> DataFrame:
     """Runs of lines whose content an earlier place has: ``(doc, first, last)``, numbered from 0.
 
-    Earlier means a smaller id, or further up in the same text. Runs with fewer
-    than ``min_chars`` characters are left out.
+    Earlier means a smaller id, or further up in the same text without overlap.
+    Repeats with fewer than ``min_chars`` characters are left out, and those
+    that overlap are one run.
     """
-    found = land(_fingerprints(docs, id_col, text_col), "line-prints")
-    first = found.groupBy("print").agg(
-        F.min(F.struct("doc", "at", "before", "after")).alias("first"), F.count("*").alias("places")
-    )
-    later = found.join(first.where("places > 1"), "print").where(
-        F.struct("doc", "at") > F.struct(F.col("first.doc"), F.col("first.at"))
+    found = land(_passages(docs, id_col, text_col, max(min_chars, 1)), "line-passages")
+    origins = found.groupBy("print", "chars").agg(
+        F.min(F.struct("doc", "first", "last")).alias("origin"), F.count("*").alias("places")
     )
-    up = _same(F.reverse("before"), F.reverse("first.before"))
-    down = _same(F.col("after"), F.col("first.after"))
-    run = F.concat(F.slice(F.reverse("before"), F.lit(1), F.col("up")), F.slice("after", F.lit(1), F.col("down")))
-    later = later.withColumn("up", up).withColumn("down", down).where("down >= 2").withColumn("run", run)
-    chars = F.aggregate("run", F.lit(0), lambda total, x: total + x["n"])
-    return later.where(chars >= min_chars).select(
-        "doc", F.array_min(F.col("run.line")).alias("first"), F.array_max(F.col("run.line")).alias("last")
+    later = found.join(origins.where("places > 1"), ["print", "chars"]).where(
+        "doc > origin.doc or (doc = origin.doc and first > origin.last)"
     )
+    doc = Window.partitionBy("doc").orderBy("first", "last")
+    reach = F.max("last").over(doc.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.select("doc", "first", "last", F.coalesce(F.col("first") > reach, F.lit(True)).cast("int").alias("apart"))
+    runs = apart.withColumn("run", F.sum("apart").over(doc.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
 def drop_repeated_lines(
@@ -88,14 +76,15 @@ def drop_repeated_lines(
     """``docs`` with later repeated runs of lines deleted from the text.
 
     All columns stay as they are but for the text; ``lines_before`` and
-    ``lines_removed`` are added, in place of any that have these names. Every run of three lines or more that also stands
-    at an earlier place loses its later copy, but for at most one line at either
-    end; the first place always stays whole. A text whose lines are all repeats
-    becomes empty. Null texts stay null, rows with a null id are left alone, and
-    an empty table gives an empty one.
+    ``lines_removed`` are added, in place of any that have these names. Every
+    run of lines with ``min_chars`` characters or more that also stands at an
+    earlier place loses its later copy, be it one long line or many short ones;
+    of each deleted line an earlier copy stays. A text whose lines are all
+    repeats becomes empty. Null texts stay null, rows with a null id are left
+    alone, and an empty table gives an empty one.
     """
     removed = repeated_runs(docs, id_col, text_col, min_chars).groupBy("doc").agg(
-        F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("removed")
+        F.flatten(F.collect_list(F.sequence("first", "last"))).alias("removed")
     )
     old = F.col("row")[text_col]
     lines = F.split(old, "\n")

@@ -23,3 +23,14 @@ def test_a_line_in_every_document_does_not_remove_what_follows_it(spark):
     rows = [(i, "\n".join([LINES[0], *[f"{line} {i}" for line in LINES[1:6]], LINES[0]])) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert drop_repeated_lines(docs).where("lines_removed > 0").count() == 0
+
+
+def test_long_lines_and_short_texts_are_repeats_too(spark):
+    long = " ".join(LINES[:2])
+    texts = {
+        1: f"before\n{long}\nafter", 2: f"other\n{long}\nneighbours", 3: long, 4: "\n".join(LINES[10:12]),
+        5: "\n".join(LINES[10:12]), 6: LINES[10],
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    changed = {2: "other\nneighbours", 3: "", 5: ""}
+    assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == texts | changed
