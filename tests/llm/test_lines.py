@@ -34,3 +34,10 @@ def test_long_lines_and_short_texts_are_repeats_too(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     changed = {2: "other\nneighbours", 3: "", 5: ""}
     assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == texts | changed
+
+
+def test_long_runs_of_short_lines_go_whole(spark):
+    verse = [f"short line {i:03}" for i in range(60)]
+    rows = [(1, "\n".join(verse)), (2, "\n".join(["own start", *verse, "own end"])), (3, "\n".join(verse[:7]))]
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "own start\nown end", 3: rows[2][1]}
