@@ -1,3 +1,5 @@
+import random
+
 from greenledger.llm.lines import drop_repeated_lines
 
 LINES = [f"This is line number {i} of a text that is long enough to count" for i in range(40)]
@@ -41,3 +43,27 @@ def test_long_runs_of_short_lines_go_whole(spark):
     rows = [(1, "\n".join(verse)), (2, "\n".join(["own start", *verse, "own end"])), (3, "\n".join(verse[:7]))]
     found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: rows[0][1], 2: "own start\nown end", 3: rows[2][1]}
+
+
+def test_a_run_goes_wherever_its_parts_stood_before(spark):
+    heads, run = ["Contents", "Introduction"], [LINES[1], "Contents", "Introduction", LINES[2]]
+    rows = [(1, "\n".join(heads)), (2, "\n".join(run)), (3, "\n".join(["own start", *run]))]
+    rng = random.Random(3)
+    some = ["a" * 5, "b" * 20, "c" * 40, "d" * 70, "e" * 110]
+    rows += [(i, "\n".join(rng.choices(some, [4, 4, 4, 3, 1], k=rng.randint(1, 9)))) for i in range(4, 80)]
+    texts = {i: text.split("\n") for i, text in rows}
+    expected = {}
+    for i, lines in texts.items():
+        gone = set()
+        for at in range(len(lines)):
+            for j in range(1, i + 1):
+                for other in range(at if j == i else len(texts[j])):
+                    # Within one text, the earlier copy ends before the later one begins.
+                    there = texts[j][other : at if j == i else None]
+                    n = next((k for k, (x, y) in enumerate(zip(lines[at:], there)) if x != y), min(len(lines) - at, len(there)))
+                    if sum(map(len, lines[at : at + n])) >= 100:
+                        gone.update(range(at, at + n))
+        expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    assert expected[3] == "own start"
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == expected
