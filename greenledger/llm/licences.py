@@ -3,7 +3,8 @@
 A notice is rarely quoted letter for letter. Text and template are aligned by
 words: words that occur once in both are anchors, the longest run of anchors in
 the same order is kept, and the gaps between them are aligned in the same way.
-The share of the template's words that find a partner is its coverage.
+The share of the template's words that find a partner is its coverage. Versions
+and words such as Lesser or NC must agree whatever the coverage is.
 """
 
 from __future__ import annotations
@@ -16,32 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Wording of common notices, by SPDX identifier.
-TEMPLATES = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-        " documentation files (the Software), to deal in the Software without restriction, including without limitation"
-        " the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance"
-        " with the License. You may obtain a copy of the License at",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License",
-    ],
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met",
-    ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+from greenledger.llm.wordings import TEMPLATES
+
+# Words that tell licences with nearly the same wording apart.
+TELLING = {
+    b"lesser", b"affero", b"nc", b"nd", b"sa", b"noncommercial", b"commercial", b"noderivatives", b"noderivs",
+    b"derivatives", b"derivs", b"sharealike", b"alike", b"endorse", b"advertising",
 }
+# Names that a notice must have where its template has them.
+NAMES = {b"mit", b"apache", b"bsd", b"isc", b"mozilla", b"gnu"}
+# What a version number follows.
+BEFORE_VERSION = TELLING | {b"version", b"v", b"license", b"by", b"attribution"}
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 FOUND = "array<struct<licence:string,coverage:double,first_word:int,last_word:int>>"
@@ -52,6 +38,17 @@ def words(text: bytes) -> list[bytes]:
     return WORD.findall(text.lower())
 
 
+def telling(text: list[bytes]) -> list[bytes]:
+    """The words of a notice that tell its licence from similar ones, versions included; 2.0 counts as 2."""
+    found, version = [], False
+    for before, word in zip([b"", *text], text):
+        part = version and word.isdigit()
+        version = word.isdigit() and before in BEFORE_VERSION
+        if word in TELLING or version or part and word != b"0" or (before, word) == (b"gnu", b"library"):
+            found.append(word)
+    return found
+
+
 def align(a: list, b: list) -> list[tuple[int, int]]:
     """Pairs of positions of equal words in ``a`` and ``b``, rising in both."""
     found, gaps = [], [(0, len(a), 0, len(b))]
@@ -91,27 +88,33 @@ def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def notices(text: list[bytes], templates: list[tuple[str, list[bytes]]], least: float) -> list[tuple]:
+def notices(text: list[bytes], templates: list[tuple[str, list[bytes], list[bytes]]], least: float) -> list[tuple]:
     """Where ``text`` quotes a template with coverage ``least`` or more: ``(licence, coverage, first, last)``.
 
     Every stretch of twice a template's length is aligned, each starting half of
     that after the one before, so a quotation up to the template's length lies
     whole in one of them. Matches that are spread over more than 1.5 times
-    the template's length are not a quotation. Overlapping finds leave the one
-    with most matched words.
+    the template's length are not a quotation, nor are those whose telling words
+    differ. Overlapping finds leave the one with most matched words.
     """
     there, finds = set(text), []
-    for name, template in templates:
+    for name, template, tells in templates:
         size = len(template)
-        if sum(w in there for w in template) < least * size:
+        if not there.issuperset(tells) or sum(w in there for w in template) < least * size:
             continue
         for at in range(0, max(1, len(text) - size), size):
-            part = text[at : at + 2 * size]
-            if sum((Counter(part) & Counter(template)).values()) < least * size:
-                continue
-            pairs = align(part, template)
-            if len(pairs) >= least * size and pairs[-1][0] - pairs[0][0] < 1.5 * size:
-                finds.append((len(pairs), len(pairs) / size, at + pairs[0][0], at + pairs[-1][0], name))
+            end = at + 2 * size
+            while sum((Counter(text[at:end]) & Counter(template)).values()) >= least * size:
+                pairs = [(at + i, j) for i, j in align(text[at:end], template)]
+                if len(pairs) < least * size:
+                    break
+                first, last = pairs[0][0], pairs[-1][0]
+                quoted = text[first : last + 1]
+                if last - first < 1.5 * size and telling(quoted) == tells and NAMES.intersection(template) <= set(quoted):
+                    finds.append((len(pairs), len(pairs) / size, first, last, name))
+                    break
+                # The first words may belong to a similar notice right before this one.
+                at = first + 1
     kept: list[tuple] = []
     for n, coverage, first, last, name in sorted(finds, key=lambda x: (-x[0], -x[1], x[2:])):
         if all(last < k[2] or first > k[3] for k in kept):
@@ -131,6 +134,7 @@ def licence_notices(
     row, and other columns are ignored.
     """
     wordings = [(name, words(t.encode())) for name, texts in templates.items() for t in texts]
+    wordings = [(name, template, telling(template)) for name, template in wordings]
     kind = pa.list_(pa.struct([
         ("licence", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())
     ]))
