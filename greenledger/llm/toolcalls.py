@@ -1,16 +1,16 @@
 """Format conversations with tool calls for training.
 
-Results are joined to their calls by identifier and put right behind them,
+Results are linked to their calls by identifier and put right behind them,
 arguments are checked against the tools' schemas, and every message becomes one
 line of canonical JSON: sorted keys, no spaces, numbers in one form.
 
-A message keeps its own row throughout, and its place is a sort key, so no
-conversation is ever gathered whole.
+A message keeps its own row throughout, and its place is a sort key. Only the
+calls and results that share an identifier in a conversation are read together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A tool's parameters: name -> (JSON type, required).
@@ -51,29 +51,32 @@ def format_tool_chats(messages: DataFrame, tools: Tools) -> DataFrame:
 
     - ``conv_id`` and ``place`` (turn and position within it): sort by both to get the conversation in order;
     - ``turn`` and ``role`` as given;
-    - ``status``: ``message``, ``answered``, ``unanswered`` or ``repeated`` for calls (only the first call
-      with an id counts), ``result`` or ``orphan`` for results;
+    - ``status``: ``message``, ``answered``, ``unanswered`` or ``repeated`` for calls (repeated: no
+      result, and an earlier call has the id), ``result`` or ``orphan`` for results;
     - ``faults``: what the tool's schema has against the arguments; null where there is no call;
     - ``json``: the message, null fields left out.
 
-    A result that stands before its call moves behind it; one without a call keeps its place. Rows with a null
-    ``conv_id`` or ``call_id`` are never joined. Each input row gives one row, repeated rows included, and other
+    A result answers the nearest call before it that has its id, so ids may start again at any turn. If there is
+    none, it answers the first one after it and moves behind that; one without a call keeps its place. Rows with a
+    null ``conv_id`` or ``call_id`` are never linked. Each input row gives one row, repeated rows included, and other
     columns are ignored.
     """
     rows = messages.select("conv_id", "turn", "role", "text", "call_id", "tool", "arguments")
     is_result = F.coalesce(F.col("role") == "tool", F.lit(False))
     is_call = ~is_result & F.col("call_id").isNotNull()
-    first_calls = rows.where(is_call).groupBy("conv_id", "call_id").agg(F.min("turn").alias("call_turn"))
-    answers = rows.where(is_result & F.col("call_id").isNotNull()).select("conv_id", "call_id").distinct().withColumn("has_answer", F.lit(True))
-    links = first_calls.join(answers.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
-    # Messages without an identifier have nothing to be joined to and stay where they are.
+    # Messages without an identifier have nothing to be linked to and stay where they are.
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    linked = rows.where(named).join(links.hint("shuffle_hash"), ["conv_id", "call_id"], "left").unionByName(
-        rows.where(~named), allowMissingColumns=True)
+    same = Window.partitionBy("conv_id", "call_id")
+    call_turn = F.when(is_call, F.col("turn"))
+    before = F.max(call_turn).over(same.orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    linked = rows.where(named).withColumn("first_call", F.min(call_turn).over(same)).withColumn(
+        "call_turn", F.coalesce(before, "first_call"))
+    linked = linked.withColumn("has_answer", F.max(is_result).over(Window.partitionBy("conv_id", "call_id", "call_turn")))
+    linked = linked.unionByName(rows.where(~named), allowMissingColumns=True)
     status = (
         F.when(is_result & F.col("call_turn").isNull(), "orphan").when(is_result, "result")
-        .when(~is_call, "message").when(F.col("turn") > F.col("call_turn"), "repeated")
-        .when(F.col("has_answer"), "answered").otherwise("unanswered")
+        .when(~is_call, "message").when(F.col("has_answer"), "answered")
+        .when(F.col("turn") > F.col("first_call"), "repeated").otherwise("unanswered")
     )
     # A call opens its turn's group; its results follow in their own order.
     answered = is_result & F.col("call_turn").isNotNull()

@@ -37,3 +37,12 @@ def test_results_follow_their_calls(spark):
     assert by_turn[8]["faults"] == ["unknown tool fly"]
     assert [r["status"] for r in rows if r["conv_id"] == 2] == ["orphan"]
     assert format_tool_chats(spark.createDataFrame([], SCHEMA), TOOLS).count() == 0
+
+
+def test_identifiers_may_start_again(spark):
+    # A conversation made up for this test.
+    calls = [(1, turn, "assistant", None, "a", "now", "{}") for turn in (1, 4, 6, 8)]
+    results = [(1, turn, "tool", "noon", "a", None, None) for turn in (0, 2, 3, 5, 9)]
+    rows = format_tool_chats(spark.createDataFrame(calls + results, SCHEMA), TOOLS).orderBy("conv_id", "place").collect()
+    assert [r["turn"] for r in rows] == [1, 0, 2, 3, 4, 5, 6, 8, 9]
+    assert [r["status"] for r in rows if r["role"] == "assistant"] == ["answered", "answered", "repeated", "answered"]
