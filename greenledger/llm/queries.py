@@ -13,6 +13,7 @@ from greenledger.llm import archives
 from greenledger.llm.jaccard import similar_documents
 from greenledger.llm.licences import licence_notices
 from greenledger.llm.lines import drop_repeated_lines
+from greenledger.llm.maintext import extract_main_text
 from greenledger.llm.mixing import mix
 from greenledger.llm.neighbours import nearest
 from greenledger.llm.pieces import encode_texts
@@ -91,3 +92,8 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the byte strings that the corpus holds more than once."""
     return without_repeats(table(spark, sf_dir, "documents")).drop("kept")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(table(spark, sf_dir, "pages"))
