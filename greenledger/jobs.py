@@ -362,11 +362,11 @@ def schema_drift_check(spark, tables_dir):
     """The report's required fields against both exports' actual schemas."""
     from greenledger.schemas import BILLING_REPORT_SCHEMA, CARBON_REPORT_SCHEMA
 
+    required = {"billing_export": BILLING_REPORT_SCHEMA, "carbon_export": CARBON_REPORT_SCHEMA}
     actual = {
-        "billing_export": file_schemas(spark, billing_path(tables_dir)),
-        "carbon_export": file_schemas(spark, carbon_path(tables_dir)),
+        "billing_export": file_schemas(spark, billing_path(tables_dir), BILLING_REPORT_SCHEMA),
+        "carbon_export": file_schemas(spark, carbon_path(tables_dir), CARBON_REPORT_SCHEMA),
     }
-    required = {"billing_export": BILLING_REPORT_SCHEMA, "carbon_export": CARBON_REPORT_SCHEMA}
     return quality.schema_drift(spark, actual, required)
 
 

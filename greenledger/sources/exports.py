@@ -5,14 +5,23 @@ Parquet scan, so only those leaves are read from storage, extra upstream fields
 are ignored, and NULL structs and arrays arrive unchanged. Before reading, the
 schema of every file (from its footer) is checked against the declared one: a
 field that any file lacks or holds under another type fails the read with its
-dotted path, instead of surfacing later as silent NULLs.
+dotted path, instead of surfacing later as silent NULLs. Footers are compared in
+one job, however many files there are. Columns that the folder names carry, as in
+``usage_month=2024-01-01``, count as present.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from greenledger.schemas import (
@@ -23,6 +32,11 @@ from greenledger.schemas import (
 )
 
 
+# Where Spark keeps a table's schema in the footers it writes.
+SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+FOOTERS_PER_TASK = 100
+
+
 class SchemaMismatch(ValueError):
     """An input lacks a required field or holds it under another type."""
 
@@ -72,26 +86,69 @@ def check_schema(actual: T.StructType, required: T.StructType, table: str) -> No
         raise SchemaMismatch(f"{table}: {detail}")
 
 
-def file_schemas(spark: SparkSession, path: str, threads: int = 16) -> list[T.StructType]:
-    """The different schemas of the Parquet files at ``path``.
+def _one_file_per_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """Files that between them have every schema found in ``files``.
 
-    Spark reads the footers, one small task per file and ``threads`` of them at a
-    time, so this works on any store that Spark can read.
+    One job reads all footers. On a store that only Spark can open, every file
+    stands for itself.
     """
-    table = spark.read.parquet(path)
-    files = table.inputFiles()
+
+    # Both functions are nested so that they travel to executors that don't have this package.
+    def opened(uri):
+        store, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        return store.open_input_file(path)
+
+    def footers(batches):
+        for batch in batches:
+            rows = []
+            for uri in batch.column(0).to_pylist():
+                with opened(uri) as file:
+                    footer = pq.read_metadata(file)
+                # The first line of the text names the object in memory.
+                columns = str(footer.schema).partition("\n")[2].encode()
+                rows.append((hashlib.sha256(columns + (footer.metadata or {}).get(SPARK_SCHEMA, b"")).hexdigest(), uri))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["footer", "file"])
+
     if len(files) < 2:
+        return files
+    try:
+        opened(files[0]).close()
+    except (OSError, pa.ArrowException):
+        return files
+    table = spark.createDataFrame([(f,) for f in files], "file string").repartition(-(-len(files) // FOOTERS_PER_TASK))
+    return [r["file"] for r in table.mapInArrow(footers, "footer string, file string").groupBy("footer").agg(F.min("file").alias("file")).collect()]
+
+
+def file_schemas(spark: SparkSession, path: str, required: T.StructType, threads: int = 16) -> list[T.StructType]:
+    """The different schemas of the Parquet files at ``path``, partition columns included.
+
+    Values in folder names are read as the type that ``required`` gives them.
+    """
+    table = spark.read.parquet(path)
+    files = _one_file_per_schema(spark, table.inputFiles())
+    if not files:
         return [table.schema]
+
+    def schema(file: str) -> T.StructType:
+        # inputFiles() gives addresses; a path has no escapes.
+        found = table.schema if len(files) == 1 else spark.read.parquet(unquote(file)).schema
+        for name in [part.partition("=")[0] for part in unquote(file).split("/")[:-1] if "=" in part]:
+            if name in table.schema.names:
+                column = required[name] if name in required.names else table.schema[name]
+                found = T.StructType([*[f for f in found if f.name != name], column])
+        return found
+
     with ThreadPoolExecutor(threads) as pool:
-        found = pool.map(lambda file: spark.read.parquet(file).schema, files)
-        return list({schema.json(): schema for schema in found}.values())
+        return list({found.json(): found for found in pool.map(schema, files)}.values())
 
 
 def read_declared(spark: SparkSession, path: str, required: T.StructType, table: str) -> DataFrame:
     """Read Parquet at ``path`` by a declared schema after checking that every file carries it."""
-    for schema in file_schemas(spark, path):
+    for schema in file_schemas(spark, path, required):
         check_schema(schema, required, table)
-    return spark.read.schema(required).parquet(path)
+    # Spark puts partition columns last; the declared order holds.
+    return spark.read.schema(required).parquet(path).select(required.names)
 
 
 def read_billing(spark: SparkSession, path: str) -> DataFrame:

@@ -43,3 +43,32 @@ def test_a_field_that_one_file_lacks_fails_the_read(spark, sf0001, scratch):
         jobs.billing_scan(spark, scratch)
     found = {r.field: r.status for r in jobs.schema_drift_check(spark, scratch).collect() if r.table_name == "billing_export"}
     assert found.pop("cost") == "missing" and set(found.values()) == {"ok"}
+
+
+def test_partitioned_exports(spark, sf0001, scratch):
+    folder = f"{scratch}/by month"
+    carbon = spark.read.parquet(f"{sf0001}/carbon_export.parquet")
+    carbon.write.partitionBy("usage_month", "carbon_model_version").parquet(f"{folder}/carbon_export.parquet")
+    spark.read.parquet(f"{sf0001}/billing_export.parquet").write.partitionBy("currency").parquet(f"{folder}/billing_export.parquet")
+    assert {r.status for r in jobs.schema_drift_check(spark, folder).collect()} == {"ok"}
+    for job in (jobs.carbon_scan, jobs.billing_scan, jobs.scope_split_by_month):
+        whole, parts = job(spark, sf0001), job(spark, folder)
+        assert parts.schema == whole.schema
+        assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
+    # A column that the folders name doesn't excuse one that a single file lacks.
+    lacking = carbon.drop("usage_month", "carbon_model_version", "service").limit(5)
+    lacking.write.parquet(f"{folder}/carbon_export.parquet/usage_month=2031-01-01/carbon_model_version=9")
+    with pytest.raises(SchemaMismatch, match="service.id missing"):
+        jobs.carbon_scan(spark, folder)
+
+
+def test_footers_of_many_files_are_read_in_one_job(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/carbon_export.parquet").repartition(150).write.parquet(f"{scratch}/carbon_export.parquet")
+    jobs.carbon_scan(spark, scratch)
+    spark.sparkContext.setJobGroup("footers", "one read of an export")
+    try:
+        jobs.carbon_scan(spark, scratch)
+        ran = spark.sparkContext.statusTracker().getJobIdsForGroup("footers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(ran) < 10
