@@ -32,14 +32,32 @@ WITH lines AS (
     FROM IDENTIFIER(:billing_table)
     WHERE currency = :currency
 ),
-cost AS (
-    SELECT billing_account_id, service_id, service_description, project_id, project_number, project_name,
-           location, country, region, zone, usage_month,
+-- Each line counts in its cost group and in its unit, so one scan serves both.
+sums AS (
+    SELECT billing_account_id, service_id, project_number, location, usage_month,
+           service_description, project_id, project_name, country, region, zone, usage_unit,
+           grouping(usage_unit) AS is_cost,
            CAST(round(sum(cost), 3) AS DOUBLE) AS monthly_cost,
-           CAST(round(sum(net), 3) AS DOUBLE) AS monthly_net_cost
+           CAST(round(sum(net), 3) AS DOUBLE) AS monthly_net_cost,
+           CAST(round(sum(CAST(usage_amount AS DECIMAL(38, 9))), 3) AS DOUBLE) AS amount
     FROM lines
-    GROUP BY billing_account_id, service_id, service_description, project_id, project_number, project_name,
-             location, country, region, zone, usage_month
+    WHERE billing_account_id IS NOT NULL AND service_id IS NOT NULL AND project_number IS NOT NULL
+      AND location IS NOT NULL AND usage_month IS NOT NULL
+    GROUP BY GROUPING SETS (
+        (billing_account_id, service_id, project_number, location, usage_month,
+         service_description, project_id, project_name, country, region, zone),
+        (billing_account_id, service_id, project_number, location, usage_month, usage_unit))
+),
+keys AS (
+    SELECT billing_account_id, service_id, project_number, location, usage_month,
+           collect_list(CASE WHEN is_cost = 1 THEN named_struct(
+               'service_description', service_description, 'project_id', project_id, 'project_name', project_name,
+               'country', country, 'region', region, 'zone', zone,
+               'monthly_cost', monthly_cost, 'monthly_net_cost', monthly_net_cost) END) AS costs,
+           sort_array(collect_list(CASE WHEN is_cost = 0 THEN named_struct('unit', usage_unit, 'amount', amount) END))
+               AS monthly_usage_volume
+    FROM sums
+    GROUP BY billing_account_id, service_id, project_number, location, usage_month
 ),
 scopes AS (
     SELECT billing_account_id,
@@ -53,18 +71,6 @@ scopes AS (
            round(carbon_footprint_total_kgCO2e.location_based, 3) AS carbon_footprint_kgCO2e
     FROM IDENTIFIER(:carbon_table)
 ),
-per_unit AS (
-    SELECT billing_account_id, service_id, project_number, location, usage_month, usage_unit AS unit,
-           CAST(round(sum(CAST(usage_amount AS DECIMAL(38, 9))), 3) AS DOUBLE) AS amount
-    FROM lines
-    GROUP BY billing_account_id, service_id, project_number, location, usage_month, usage_unit
-),
-usage AS (
-    SELECT billing_account_id, service_id, project_number, location, usage_month,
-           sort_array(collect_list(named_struct('unit', unit, 'amount', amount))) AS monthly_usage_volume
-    FROM per_unit
-    GROUP BY billing_account_id, service_id, project_number, location, usage_month
-),
 label_elements AS (
     SELECT DISTINCT project_number, key, value
     FROM (SELECT project.number AS project_number, inline(project.labels)
@@ -76,11 +82,11 @@ labels AS (
     FROM label_elements
     GROUP BY project_number
 )
-SELECT c.billing_account_id,
-       named_struct('id', c.service_id, 'description', c.service_description) AS service,
-       named_struct('id', c.project_id, 'number', c.project_number, 'name', c.project_name) AS project,
-       named_struct('location', c.location, 'country', c.country, 'region', c.region, 'zone', c.zone) AS location,
-       c.usage_month,
+SELECT k.billing_account_id,
+       named_struct('id', k.service_id, 'description', c.service_description) AS service,
+       named_struct('id', c.project_id, 'number', k.project_number, 'name', c.project_name) AS project,
+       named_struct('location', k.location, 'country', c.country, 'region', c.region, 'zone', c.zone) AS location,
+       k.usage_month,
        c.monthly_cost,
        c.monthly_net_cost,
        s.carbon_footprint_kgCO2e_scope1,
@@ -88,13 +94,11 @@ SELECT c.billing_account_id,
        s.carbon_footprint_kgCO2e_scope3,
        s.carbon_footprint_kgCO2e,
        l.labels,
-       u.monthly_usage_volume
-FROM cost c
+       k.monthly_usage_volume
+FROM keys k
 JOIN scopes s
-  ON c.billing_account_id = s.billing_account_id AND c.service_id = s.service_id
- AND c.project_number = s.project_number AND c.location = s.location AND c.usage_month = s.usage_month
-LEFT JOIN usage u
-  ON c.billing_account_id = u.billing_account_id AND c.service_id = u.service_id
- AND c.project_number = u.project_number AND c.location = u.location AND c.usage_month = u.usage_month
+  ON k.billing_account_id = s.billing_account_id AND k.service_id = s.service_id
+ AND k.project_number = s.project_number AND k.location = s.location AND k.usage_month = s.usage_month
 LEFT JOIN labels l
-  ON c.project_number = l.project_number
+  ON k.project_number = l.project_number
+LATERAL VIEW inline(k.costs) c
