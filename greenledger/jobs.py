@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greenledger.operators import approx, attribution, billing as bl, carbon as cb, emissions as em, quality, report, savings, spend
+from greenledger.operators import (
+    approx, attribution, billing as bl, carbon as cb, drivers, emissions as em, overlaps, quality, rematch, report, savings, shifts, spend, suggestions,
+)
 from greenledger.sources import read_billing, read_billing_export, read_carbon, read_carbon_export
 from greenledger.sources.exports import file_schemas
 from greenledger.sources.stored import write_table
@@ -249,6 +251,31 @@ def spend_commitment_advice(spark, tables_dir, currency=DEFAULT_CURRENCY, discou
     return savings.spend_commitment_advice(_billing_all(spark, tables_dir), currency, discount)
 
 
+# Changes, faults and gaps to act on.
+def cost_change_drivers(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return drivers.cost_change_drivers(_billing_all(spark, tables_dir), currency)
+
+
+def emissions_change_drivers(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return drivers.emissions_change_drivers(_billing(spark, tables_dir), _carbon_all(spark, tables_dir), currency)
+
+
+def double_billed_usage(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return overlaps.double_billed_usage(_billing_all(spark, tables_dir), currency)
+
+
+def dropped_emissions_rematch(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return rematch.dropped_emissions_rematch(_billing(spark, tables_dir), _carbon_all(spark, tables_dir), currency)
+
+
+def spend_level_shifts(spark, tables_dir, currency=DEFAULT_CURRENCY):
+    return shifts.spend_level_shifts(_billing_all(spark, tables_dir), currency)
+
+
+def label_suggestions(spark, tables_dir, min_hits=3, min_confidence=0.5):
+    return suggestions.label_suggestions(_billing(spark, tables_dir), min_hits, min_confidence)
+
+
 # Labels and data quality.
 def label_history(spark, tables_dir):
     return bl.label_history(_billing(spark, tables_dir))
