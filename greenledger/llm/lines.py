@@ -1,73 +1,93 @@
 """Delete runs of lines that an earlier place in the corpus already has.
 
-From every line on, the fewest lines that hold ``min_chars`` characters form a
-passage, and so do the fewest lines up to it. The passages of two equal runs are
-equal, and those of a run with ``min_chars`` characters or more cover all of it.
-So a run is repeated just where its passages are, wherever else parts of it
-stand, and each passage needs nothing but its first place in the corpus. All of
-it is DataFrame work: first places are minima, which are combined before they
-are shuffled, and a line that is in very many documents meets one first place,
-never all others.
+Winnowing finds them. A window is the fewest lines, from some line on or up to it,
+that hold ``min_chars`` characters, and its line of smallest hash is selected as a
+fingerprint. Two copies of a run with ``min_chars`` characters or more have the same
+windows, so they have the same fingerprints. Then:
+
+1. Fingerprints are joined by hash. Where one stands at a single place, its windows
+   can't be repeats, and they are dropped; that is most of a corpus.
+2. A match extends both ways for as long as the lines agree: each further window
+   around a fingerprint is matched with the first place that has all of it.
+3. Windows found at an earlier place, taken together, are the runs to delete.
+
+All of it is DataFrame work. First places are minima, which are combined before they
+are shuffled, so a line that is in very many documents meets one first place, never
+all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenledger.llm.shared import land
 
+BLANKS = " \t\r\x0b\x0c"
+
 
-def _passages(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """Rows ``(doc, print, chars, first, last)``: a passage's hash and length, and its first and last line.
+def _text_key(text: Column) -> Column:
+    """Tells apart different texts under one id."""
+    return F.xxhash64(text)
 
-    Lines without a word are passed over.
+
+def _windows(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
+    """Rows ``(doc, text, print, chars, first, last, mark, row, at)``.
+
+    A window's hash and length, its first and last line, and the hash and place of
+    its fingerprint. Lines are compared without the blanks around them, and those
+    without a word are passed over.
     """
-    # Rows may share an id, so each text gets a number; written once, the numbers can't change when a task is repeated.
+    # Rows may be repeated, so each gets a number; written once, the numbers can't change when a task is repeated.
     texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc"), F.split(F.col(text_col), "\n").alias("lines")
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc"), _text_key(F.col(text_col)).alias("text"),
+        F.split(F.col(text_col), "\n").alias("lines"),
     )
-    words = F.trim("words")
-    lines = texts.select("row", "doc", F.posexplode("lines").alias("line", "words")).select(
-        "row", "doc", "line", F.xxhash64(words).alias("hash"), F.length(words).alias("n")
+    words = F.btrim("words", F.lit(BLANKS))
+    lines = texts.select("row", "doc", "text", F.posexplode("lines").alias("line", "words")).select(
+        "row", "doc", "text", "line", F.xxhash64(words).alias("hash"), F.length(words).alias("n")
     )
     lines = land(lines.where("n > 0"), "lines")
     text = Window.partitionBy("row")
     lines = lines.withColumn("end", F.sum("n").over(text.orderBy("line"))).withColumn("start", F.col("end") - F.col("n"))
     onward = text.orderBy("start").rangeBetween(0, min_chars - 1)
     back = text.orderBy("end").rangeBetween(1 - min_chars, 0)
-    passages = [
+    windows = [
         F.struct(
             F.xxhash64(F.collect_list("hash").over(frame)).alias("print"), F.sum("n").over(frame).alias("chars"),
             F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last"),
+            F.min(F.struct("hash", "line")).over(frame).alias("mark"),
         )
         for frame in (onward, back)
     ]
-    both = lines.select("doc", F.array(*passages).alias("both"))
-    return both.select("doc", F.explode(F.array_distinct("both")).alias("passage")).select("doc", "passage.*").where(
-        F.col("chars") >= min_chars
-    )
+    both = lines.select("row", "doc", "text", F.array(*windows).alias("both"))
+    found = both.select("row", "doc", "text", F.explode(F.array_distinct("both")).alias("w")).where(F.col("w.chars") >= min_chars)
+    return found.select("row", "doc", "text", "w.print", "w.chars", "w.first", "w.last", F.col("w.mark.hash").alias("mark"), F.col("w.mark.line").alias("at"))
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 100) -> DataFrame:
-    """Runs of lines whose content an earlier place has: ``(doc, first, last)``, numbered from 0.
+    """Runs of lines whose content an earlier place has: ``(doc, text, first, last)``, numbered from 0.
 
-    Earlier means a smaller id, or further up in the same text without overlap.
-    Repeats with fewer than ``min_chars`` characters are left out, and those
+    ``text`` is a hash that tells apart different texts under one id. Earlier means a
+    smaller id, then a smaller hash, or further up in the same text without
+    overlap. Repeats with fewer than ``min_chars`` characters are left out, and those
     that overlap are one run.
     """
-    found = land(_passages(docs, id_col, text_col, max(min_chars, 1)), "line-passages")
+    found = land(_windows(docs, id_col, text_col, max(min_chars, 1)), "line-windows")
+    place = F.struct("row", "at")
+    shared = found.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("mark")
+    found = found.join(shared, "mark", "left_semi").select("doc", "text", "print", "chars", "first", "last")
     origins = found.groupBy("print", "chars").agg(
-        F.min(F.struct("doc", "first", "last")).alias("origin"), F.count("*").alias("places")
+        F.min(F.struct("doc", "text", "first", "last")).alias("origin"), F.count("*").alias("places")
     )
     later = found.join(origins.where("places > 1"), ["print", "chars"]).where(
-        "doc > origin.doc or (doc = origin.doc and first > origin.last)"
+        "struct(doc, text) > struct(origin.doc, origin.text) or (doc = origin.doc and text = origin.text and first > origin.last)"
     )
-    doc = Window.partitionBy("doc").orderBy("first", "last")
-    reach = F.max("last").over(doc.rowsBetween(Window.unboundedPreceding, -1))
-    apart = later.select("doc", "first", "last", F.coalesce(F.col("first") > reach, F.lit(True)).cast("int").alias("apart"))
-    runs = apart.withColumn("run", F.sum("apart").over(doc.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+    text = Window.partitionBy("doc", "text").orderBy("first", "last")
+    reach = F.max("last").over(text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.select("doc", "text", "first", "last", F.coalesce(F.col("first") > reach, F.lit(True)).cast("int").alias("apart"))
+    runs = apart.withColumn("run", F.sum("apart").over(text.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("doc", "text", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
 def drop_repeated_lines(
@@ -79,11 +99,14 @@ def drop_repeated_lines(
     ``lines_removed`` are added, in place of any that have these names. Every
     run of lines with ``min_chars`` characters or more that also stands at an
     earlier place loses its later copy, be it one long line or many short ones;
-    of each deleted line an earlier copy stays. A text whose lines are all
-    repeats becomes empty. Null texts stay null, rows with a null id are left
-    alone, and an empty table gives an empty one.
+    of each deleted line an earlier copy stays. Blanks around a line, such as the
+    carriage return of some line ends, don't matter. A text whose lines are all
+    repeats becomes empty. Different texts under one id are treated as texts of
+    their own; rows equal in both id and text count as one text and are treated
+    alike. Null texts stay null, rows with a null id are left alone, and an empty
+    table gives an empty one.
     """
-    removed = repeated_runs(docs, id_col, text_col, min_chars).groupBy("doc").agg(
+    removed = repeated_runs(docs, id_col, text_col, min_chars).groupBy("doc", F.col("text").alias("text_key")).agg(
         F.flatten(F.collect_list(F.sequence("first", "last"))).alias("removed")
     )
     old = F.col("row")[text_col]
@@ -92,9 +115,9 @@ def drop_repeated_lines(
     text = F.when(F.col("removed").isNull(), old).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     )
-    rows = docs.select(F.col(id_col).alias("doc"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = docs.select(F.col(id_col).alias("doc"), _text_key(F.col(text_col)).alias("text_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     others = [c for c in docs.columns if c not in ("lines_before", "lines_removed")]
-    return rows.join(removed.hint("shuffle_hash"), "doc", "left").select(
+    return rows.join(removed.hint("shuffle_hash"), ["doc", "text_key"], "left").select(
         *[(text if c == text_col else F.col("row")[c]).alias(c) for c in others],
         F.when(old.isNull(), 0).otherwise(F.size(lines)).alias("lines_before"),
         F.coalesce(F.size("removed"), F.lit(0)).alias("lines_removed"),

@@ -67,3 +67,16 @@ def test_a_run_goes_wherever_its_parts_stood_before(spark):
     assert expected[3] == "own start"
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == expected
+
+
+def test_texts_under_one_id_lose_only_their_own_repeats(spark):
+    text = "\n".join
+    rows = [(1, text(LINES[:6])), (2, text(LINES[:6])), (2, text(LINES[10:16])), (3, text(LINES[20:23])), (3, text(LINES[20:23]))]
+    found = [tuple(r)[:2] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(found) == sorted([rows[0], (2, ""), *rows[2:]])
+
+
+def test_blanks_around_lines_do_not_matter(spark):
+    rows = [(1, "\n".join(LINES[:5])), (2, "own\r\n" + "\r\n".join(LINES[:5])), (3, "own\n\t" + " \n\t".join(LINES[1:4]))]
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "own\r", 3: "own"}
