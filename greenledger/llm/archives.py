@@ -16,7 +16,7 @@ import uuid
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.llm.shared import land
@@ -60,14 +60,22 @@ def parse(packed: bytes) -> tuple:
             expected, body)
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a folder; it knows s3a addresses as s3."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+
+
+def payload_sha1() -> Column:
+    return F.unhex(F.sha1(F.coalesce(F.col("html"), F.lit("")).cast("binary")))
+
+
 def repeated_payloads(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Pages whose payload another page with a smaller id has too: ``(page_id, refers_to)``."""
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    """Pages whose payload another page with a smaller id has too: ``(page_id, sha1, refers_to)``."""
     digests = land(
-        pages.select("page_id", F.octet_length(payload).alias("n"), F.unhex(F.sha1(payload)).alias("sha1")), "payloads"
+        pages.select("page_id", F.octet_length(F.coalesce(F.col("html"), F.lit(""))).alias("n"), payload_sha1().alias("sha1")), "payloads"
     ).where(F.col("n") >= min_bytes)
     first = digests.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
-    return digests.join(first.where("copies > 1"), "sha1").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(first.where("copies > 1"), "sha1").where("page_id > refers_to").select("page_id", "sha1", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
@@ -76,14 +84,15 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
     the smallest id is stored and the others become revisit records. A null html
     is an empty payload, and a null url is written as ``about:blank``. Pages
-    without an id are left out; repeated rows give a record each. A task
+    without an id are left out; repeated rows give a record each, and so do
+    different pages under one id, each judged by its own payload. A task
     that runs twice writes two files; the index names only the one that counts.
     """
     pages = pages.where("page_id is not null")
     revisits = land(repeated_payloads(pages, min_bytes), "revisits")
 
     def write(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         name, at, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
         try:
             for batch in batches:
@@ -103,7 +112,9 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
             if out is not None:
                 out.close()
 
-    rows = pages.select("page_id", "url", F.col("html").cast("binary").alias("html")).join(revisits, "page_id", "left")
+    rows = pages.select("page_id", "url", F.col("html").cast("binary").alias("html"), payload_sha1().alias("sha1")).join(
+        revisits, ["page_id", "sha1"], "left"
+    )
     return land(rows.select("page_id", "url", "html", "refers_to").mapInArrow(write, INDEX), "archive-index")
 
 
@@ -118,7 +129,7 @@ def read_records(index: DataFrame, folder: str, gap: int = 1 << 16, most: int =
     """
 
     def read(batches):
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         for batch in batches:
             rows, at = list(zip(*(c.to_pylist() for c in batch.columns))), 0
             while at < len(rows):
@@ -135,8 +146,10 @@ def read_records(index: DataFrame, folder: str, gap: int = 1 << 16, most: int =
                 )
                 at = stop
 
+    # The index is tiny beside the records, so the number of readers follows the records' bytes.
+    size = index.agg(F.sum("length")).first()[0] or 0
     near = F.floor(F.col("offset") / (4 * most))
-    ordered = index.repartition("file", near).sortWithinPartitions("file", "offset")
+    ordered = index.repartition(1 + size // (8 * most), "file", near).sortWithinPartitions("file", "offset")
     return ordered.select("file", "offset", "length").mapInArrow(read, RECORD)
 
 

@@ -77,9 +77,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     # A revisit's payload is that of the response it refers to.
     responses = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("stored_bytes")
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("stored_bytes")
     ).distinct()
-    revisits = records.where("record_type = 'revisit'").join(responses, "refers_to").withColumn("payload_bytes", F.col("stored_bytes"))
+    revisits = records.where("record_type = 'revisit'").join(responses, ["refers_to", "payload_digest"]).withColumn("payload_bytes", F.col("stored_bytes"))
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
     return records.where("record_type = 'response'").select(columns).unionByName(revisits.select(columns))
 

@@ -5,6 +5,7 @@ import hashlib
 from pyarrow import fs
 
 from greenledger.llm.archives import read_records, write_archives
+from greenledger.llm.queries import archived_pages
 from greenledger.llm.shared import landing_path
 
 ROWS = [(3, "http://a/x y", "<p>é\r\n\r\n</p>", 1), (1, None, None, 1), (2, "http://b/\n", "", 1), (5, "http://c", "<p>é\r\n\r\n</p>", 1),
@@ -42,3 +43,17 @@ def test_files_are_warc_and_an_empty_table_writes_none(spark):
     text = gzip.decompress(store.open_input_file(f"{root}/{name}").read())
     assert text.startswith(b"WARC/1.1\r\nWARC-Type: ") and text.endswith(b"\r\n\r\n") and text.count(b"WARC/1.1\r\n") == len(ROWS)
     assert write_archives(pages.limit(0), folder).count() == 0
+
+
+def test_every_page_is_described_as_by_counting(spark, scratch):
+    """Repeated ids and payloads, made up: the smallest id with a payload is stored, the others refer to it."""
+    rows = [(i % 37, "u", [None, "", "x", "another payload", "é" * 50][i * i % 5 if i % 7 else i % 3]) for i in range(120)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5).write.parquet(f"{scratch}/pages.parquet")
+    expected = []
+    for page_id, _, html in rows:
+        payload = (html or "").encode()
+        first = min(p for p, _, h in rows if (h or "").encode() == payload)
+        sha1 = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), sha1, *(("response", None) if page_id == first else ("revisit", first))))
+    found = [tuple(r)[:5] for r in archived_pages(spark, scratch).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
