@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from greenledger.functions import exact, round3
 from greenledger.operators.billing import billed_keys, flat_lines, for_currency, label_elements
-from greenledger.operators.carbon import carbon_keys, scope_sums
+from greenledger.operators.carbon import carbon_keys, carbon_scopes, scope_sums
 from greenledger.operators.topn import top_n_per_group
 from greenledger.schemas import K5, SCOPE_COLUMNS
 
@@ -109,13 +109,13 @@ def emissions_year_to_date(billing: DataFrame, carbon: DataFrame, currency: str)
 
 def emissions_by_country(billing: DataFrame, carbon: DataFrame, currency: str) -> DataFrame:
     """Scope totals per country; a row counts once toward each country its K5's lines name."""
-    rows = reaching_rows(billing, carbon, currency)
     countries = (
         for_currency(billing, currency)
         .select(*carbon_keys_from_billing(), F.col("location.country").alias("country"))
         .distinct()
     )
-    return scope_sums(rows.join(countries, on=K5, how="inner"), ["country"])
+    # A row that meets a country has a line, so no other check is needed.
+    return scope_sums(carbon_scopes(carbon).join(countries, on=K5, how="inner"), ["country"])
 
 
 def carbon_keys_from_billing() -> list[Column]:
@@ -199,19 +199,9 @@ def carbon_k5(carbon: DataFrame) -> DataFrame:
 
 def emissions_per_cost(billing: DataFrame, carbon: DataFrame, currency: str) -> DataFrame:
     """Kilograms CO2e per unit of net cost per service and month, over K5 with both."""
-    lines = flat_lines(for_currency(billing, currency))
-    spend = (
-        lines.groupBy(*K5).agg(F.sum("net").alias("_net"))
-        .join(carbon_k5(carbon), on=K5, how="left_semi")
-        .groupBy("service_id", "usage_month")
-        .agg(F.sum("_net").alias("_net"))
-    )
-    emitted = (
-        reaching_rows(billing, carbon, currency)
-        .groupBy("service_id", "usage_month")
-        .agg(F.sum(exact(TOTAL)).alias("_kg"))
-    )
-    joined = emitted.join(spend, on=["service_id", "usage_month"], how="left")
+    spend = flat_lines(for_currency(billing, currency)).groupBy(*K5).agg(F.sum("net").alias("_net"))
+    emitted = carbon_scopes(carbon).groupBy(*K5).agg(F.sum(exact(TOTAL)).alias("_kg"))
+    joined = spend.join(emitted, on=K5).groupBy("service_id", "usage_month").agg(F.sum("_net").alias("_net"), F.sum("_kg").alias("_kg"))
     ratio = F.when(F.col("_net") == 0, F.lit(None).cast("double")).otherwise(
         F.col("_kg").cast("double") / F.col("_net").cast("double")
     )

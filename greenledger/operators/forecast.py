@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from greenledger.functions import exact, line_net, round3
 from greenledger.functions.dates import month_start_utc, utc_date
+from greenledger.sources.stored import landed
 
 Z80 = 1.2816
 
@@ -62,6 +63,7 @@ def trend_forecast(
     (double), at most one row per key and month. ``floor`` clips forecasts and
     bands from below (0 for quantities that cannot be negative).
     """
+    values = landed(values, "monthly-series")
     last_month = values.agg(F.max("usage_month")).first()[0]
     if last_month is None:
         return values.sparkSession.createDataFrame(

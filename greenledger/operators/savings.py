@@ -11,6 +11,7 @@ from greenledger.functions import exact, invoice_month, round3
 from greenledger.operators.billing import for_currency
 from greenledger.operators.carbon import carbon_latest_version, carbon_scopes
 from greenledger.schemas import K5, SCOPE_COLUMNS
+from greenledger.sources.stored import landed
 
 
 def greener_location_savings(billing: DataFrame, carbon: DataFrame, currency: str) -> DataFrame:
@@ -26,8 +27,9 @@ def greener_location_savings(billing: DataFrame, carbon: DataFrame, currency: st
     emitted = carbon_scopes(carbon_latest_version(carbon)).groupBy(*K5).agg(
         F.coalesce(F.sum(exact(SCOPE_COLUMNS[3])), F.lit(0)).alias("kg")
     )
-    projects = costs.join(emitted, K5).groupBy("project_number", "service_id", "location").agg(
-        F.sum("kg").alias("kg"), F.sum("cost").alias("cost")
+    projects = landed(
+        costs.join(emitted, K5).groupBy("project_number", "service_id", "location").agg(F.sum("kg").alias("kg"), F.sum("cost").alias("cost")),
+        "project-locations",
     )
     rates = (
         projects.groupBy("service_id", "location").agg(F.sum("kg").alias("all_kg"), F.sum("cost").alias("all_cost"))

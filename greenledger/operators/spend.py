@@ -18,7 +18,8 @@ from greenledger.functions import (
     utc_date,
 )
 from greenledger.operators.billing import flat_lines, for_currency
-from greenledger.operators.emissions import carbon_k5, reaching_rows, TOTAL
+from greenledger.operators.carbon import carbon_scopes
+from greenledger.operators.emissions import carbon_k5, TOTAL
 from greenledger.operators.topn import top_n_per_group
 from greenledger.schemas import K5
 
@@ -214,7 +215,6 @@ def unmatched_spend(billing: DataFrame, carbon: DataFrame, currency: str) -> Dat
 def unmatched_emissions(billing: DataFrame, carbon: DataFrame, currency: str) -> DataFrame:
     """Carbon rows (rounded) whose K5 has no line of the currency."""
     from greenledger.operators.billing import billed_keys
-    from greenledger.operators.carbon import carbon_scopes
 
     rows = carbon_scopes(carbon, "carbon_model_version")
     out = rows.join(billed_keys(billing, currency), on=K5, how="left_anti")
@@ -244,21 +244,14 @@ def unmatched_spend_emission_estimate(billing: DataFrame, carbon: DataFrame, cur
 
     The factor is taken per service and location over all months of matched K5.
     """
-    lines = flat_lines(for_currency(billing, currency))
-    per_k5 = lines.groupBy(*K5).agg(F.sum("net").alias("_net"))
-    keys = carbon_k5(carbon).withColumn("_matched", F.lit(True))
-    flagged = per_k5.join(keys, on=K5, how="left")
-    matched_net = (
-        flagged.where(F.col("_matched"))
-        .groupBy("service_id", "location")
-        .agg(F.sum("_net").alias("_mnet"))
-    )
-    matched_kg = (
-        reaching_rows(billing, carbon, currency)
-        .groupBy("service_id", "location")
-        .agg(F.sum(exact(TOTAL)).alias("_kg"))
+    per_k5 = flat_lines(for_currency(billing, currency)).groupBy(*K5).agg(F.sum("net").alias("_net"))
+    # Both uses below need the same columns, so Spark scans and sums each table once.
+    emitted = carbon_scopes(carbon).groupBy(*K5).agg(F.struct(F.sum(exact(TOTAL)).alias("kg")).alias("_carbon"))
+    flagged = per_k5.join(emitted, on=K5, how="left")
+    matched = flagged.where(F.col("_carbon").isNotNull()).groupBy("service_id", "location").agg(
+        F.sum("_net").alias("_mnet"), F.sum("_carbon.kg").alias("_kg")
     )
-    factor = matched_kg.join(matched_net, on=["service_id", "location"], how="inner").select(
+    factor = matched.select(
         "service_id",
         "location",
         F.when(
@@ -271,7 +264,7 @@ def unmatched_spend_emission_estimate(billing: DataFrame, carbon: DataFrame, cur
     cond = F.lit(True)
     for c in K5:
         cond = cond & F.col(c).isNotNull()
-    unmatched = flagged.where(F.col("_matched").isNull() & cond)
+    unmatched = flagged.where(F.col("_carbon").isNull() & cond)
     out = unmatched.join(factor, on=["service_id", "location"], how="left")
     return out.select(
         *K5,

@@ -9,9 +9,10 @@ a rerun finds its work done.
 Scale: every run touches only what its new rows can change. A carbon delivery
 rewrites the months it holds (months are part of the carbon key). A billing
 load reads the source through a pushed-down export-time range. A report run
-recomputes only the invoice months that new lines fall in, plus the months of
-projects whose all-time labels gained a pair; the month lists are small
-(months, not rows) and are the only values brought to the driver.
+recomputes only the invoice months that new lines fall in. In the other months of
+projects whose all-time labels gained a pair, it replaces the labels and leaves
+cost, usage and emissions as stored. The month lists are small (months, not
+rows) and are the only values brought to the driver.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write_by_month(spark: SparkSession, rows: DataFrame, month: F.Column, root: str, label: str,
+def write_by_month(spark: SparkSession, rows: DataFrame, month: F.Column, root: str, label: str,
                     months: list[str]) -> dict[str, list[str]]:
     """Write rows split by month into one new folder; the folder of each listed month ([] if it got none)."""
     folder = new_folder(root, label)
@@ -77,7 +78,7 @@ def merge_carbon_batch(spark: SparkSession, root: str, batch: DataFrame, batch_i
     months = sorted(NO_MONTH if r[0] is None else r[0].isoformat() for r in batch.select(month).distinct().collect())
     stored = read_folders(spark, base.folders(*[f"carbon/{m}" for m in months]), CARBON_EXPORT_SCHEMA)
     merged = carbon_latest_version(stored.unionByName(batch.select(*CARBON_EXPORT_SCHEMA.names)))
-    written = _write_by_month(spark, merged, month, root, "carbon", months)
+    written = write_by_month(spark, merged, month, root, "carbon", months)
     parts = {**base.parts, **written}
     return commit(spark, root, base, parts, {**base.meta, "applied": [*applied, batch_id]})
 
@@ -125,9 +126,10 @@ def refresh_report(
 ) -> Manifest:
     """Bring the stored report up to the lines exported at or before the cutoff.
 
-    New lines are kept in the table's own line store. Months rewritten: the
-    invoice months of new lines in the currency, and every stored month of a
-    project whose label pairs grew (labels are all-time and ignore currency).
+    New lines are kept in the table's own line store. Months recomputed: the
+    invoice months of new lines in the currency. Every other stored month of a
+    project whose label pairs grew (labels are all-time and ignore currency)
+    is written again with the new labels, without reading a line.
     """
     base = latest(spark, root)
     mark = base.meta.get("high_water")
@@ -153,7 +155,8 @@ def refresh_report(
         grown.select("project_number").distinct(), on="project_number", how="left_semi"
     )
     label_months = {r[0] for r in relabelled.select(month).distinct().collect()}
-    months = sorted(m for m in new_months | label_months if m is not None)
+    months = sorted(m for m in new_months if m is not None)
+    relabel = sorted(m for m in label_months - new_months if m is not None)
 
     parts = {**base.parts, f"lines/{base.version + 1:012d}": [line_folder],
              "labels": [*base.parts.get("labels", []), pair_folder]}
@@ -163,5 +166,13 @@ def refresh_report(
         carbon_m = carbon.where(F.col("usage_month").isin(months))
         labels = label_arrays(pairs.distinct())
         rows = build_report(flat_lines(in_months), carbon_scopes(carbon_m), labels)
-        parts.update(_write_by_month(spark, rows, month, root, "report", [m.isoformat() for m in months]))
+        parts.update(write_by_month(spark, rows, month, root, "report", [m.isoformat() for m in months]))
+    if relabel:
+        rows = read_folders(spark, base.folders(*[f"report/{m.isoformat()}" for m in relabel]), REPORT_SCHEMA)
+        changed = pairs.join(grown.select("project_number").distinct(), "project_number", "left_semi").distinct()
+        labels = label_arrays(changed).withColumnRenamed("labels", "new_labels")
+        rows = rows.join(labels, F.col("project.number") == F.col("project_number"), "left").withColumn(
+            "labels", F.coalesce("new_labels", "labels")
+        ).select(*REPORT_SCHEMA.names)
+        parts.update(write_by_month(spark, rows, month, root, "report", [m.isoformat() for m in relabel]))
     return commit(spark, root, base, parts, {**base.meta, "high_water": cutoff_micros})
