@@ -119,8 +119,8 @@ def mix(
     """How often each document enters the mix.
 
     Returns ``id_col, size, source_size, target, copies, taken`` with one row per
-    input row. A null text has size 0 and is never taken more than its source's
-    whole passes; a null source is a source of its own, last in order. Documents
+    input row. A null or empty text has size 0 and costs no budget; such texts enter
+    in about the same share as their source's others. A null source is a source of its own, last in order. Documents
     of equal length are ranked by a seeded hash of their id, so repeated rows
     are told apart only by their number. An empty table gives an empty one, and
     other columns are ignored.
