@@ -14,6 +14,9 @@ anchor is chosen. So repeats can be found from anchors alone:
    each suffix is matched with the one whose text before the anchor agrees most.
    Where both sides together agree over SPAN bytes, the stretch is a repeat.
 
+A long stretch with a short period, such as a row of equal characters, has an anchor
+in every round. It is a repeat of itself, so its anchors are only kept near its ends.
+
 Texts that stand in several documents are repeats as a whole; one of them takes
 part for all. Anchor strings at very many places are compared by counting whole
 windows instead, which needs no group in one task.
@@ -39,6 +42,8 @@ PIECE = 1 << 20
 SHALLOW = 96
 CHUNK = 32
 MOST_PLACES = 50_000
+# Periodic stretches of LONG bytes or more keep the anchors within EDGE bytes of their ends.
+EDGE, LONG = 3 * SPAN, 10 * SPAN
 
 
 def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -72,6 +77,28 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(prints)
 
 
+def without_rounds(text: bytes, places: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors without those deep inside periodic stretches, and how many bytes repeat from each on.
+
+    In a stretch of period d, every string of SPAN bytes also starts d bytes on or
+    back. All its different strings stand near its ends too, where the anchors stay
+    and meet those of other texts.
+    """
+    keep, repeat = np.ones(len(places), bool), np.zeros(len(places), np.int64)
+    if len(text) >= LONG:
+        gaps, same = np.diff(places), prints[1:] == prints[:-1]
+        # Sequences of anchors with one hash and one distance.
+        bounds = np.flatnonzero((gaps[1:] != gaps[:-1]) | ~same[1:] | ~same[:-1]) + 1
+        for first, last in zip([0, *bounds], [*bounds, len(gaps)]):
+            if first < last and same[first] and places[last] - places[first] >= LONG:
+                period, start, end = gaps[first], places[first], places[last] + GRAM
+                if text[start : end - period] == text[start + period : end]:
+                    deep = np.searchsorted(places, [start + EDGE, end - EDGE])
+                    keep[deep[0] : deep[1]] = False
+                    repeat[deep[0] - 1] = end - places[deep[0] - 1]
+    return places[keep], prints[keep], repeat[keep]
+
+
 def common(a: bytes, b: bytes) -> int:
     """Length of the common prefix."""
     if a == b:
@@ -197,12 +224,13 @@ def _anchored(batches):
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            found = [anchors(t or b"") for t in part.column(1).cast(pa.binary()).to_pylist()]
-            docs = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(p) for p, _ in found])
+            found = [without_rounds(t or b"", *anchors(t or b"")) for t in part.column(1).cast(pa.binary()).to_pylist()]
+            docs = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(p) for p, *_ in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(np.concatenate([np.empty(0, np.int64), *[p for p, _ in found]])),
-                 pa.array(np.concatenate([np.empty(0, np.uint64), *[h for _, h in found]]).view(np.int64))],
-                names=["doc", "at", "print"],
+                [pa.array(docs, pa.int64()), pa.array(np.concatenate([np.empty(0, np.int64), *[p for p, _, _ in found]])),
+                 pa.array(np.concatenate([np.empty(0, np.uint64), *[h for _, h, _ in found]]).view(np.int64)),
+                 pa.array(np.concatenate([np.empty(0, np.int64), *[r for _, _, r in found]]))],
+                names=["doc", "at", "print", "repeat"],
             )
 
 
@@ -315,10 +343,10 @@ def without_repeats(
     firsts = described.where(f"doc = first and n_bytes >= {SPAN}").select("doc", "copies")
 
     same = Window.partitionBy("print")
-    found = texts.mapInArrow(_anchored, "doc long, at long, print long")
+    found = texts.mapInArrow(_anchored, "doc long, at long, print long, repeat long")
     found = found.withColumn("places", F.count("*").over(same)).where("places > 1").drop("places").join(firsts, "doc")
     found = found.withColumn("places", F.count("*").over(same)).where("places > 1")
-    places = found.groupBy("doc").agg(F.collect_list(F.struct("print", "places", "at")).alias("found"))
+    places = found.groupBy("doc").agg(F.collect_list(F.struct("print", "places", "at", "repeat")).alias("found"))
     held = texts.join(places.hint("shuffle_hash"), "doc").select("doc", F.col("text").cast("binary").alias("text"), "found")
     held = land(held, "anchored-texts")
 
@@ -332,6 +360,8 @@ def without_repeats(
         repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
         ranges = ranges.unionByName(
             windows.join(repeated, "window").select("doc", "start", (F.col("start") + SPAN).alias("end")))
+    rounds = held.select("doc", F.explode(F.filter("found", lambda x: x["repeat"] > 0)).alias("x"))
+    ranges = ranges.unionByName(rounds.select("doc", F.col("x.at").alias("start"), (F.col("x.at") + F.col("x.repeat")).alias("end")))
     once = firsts.where("copies = 1").select("doc")
     ranges = ranges.join(once, "doc").groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     cut = held.select("doc", "text").join(ranges.hint("shuffle_hash"), "doc").mapInArrow(

@@ -42,6 +42,29 @@ def test_equals_brute_force(spark, most_places):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == cut_by_hand(texts)
 
 
+def test_periodic_stretches_equal_brute_force(spark):
+    """Rows of equal characters and other short rounds, made up, whole and in part, with and without text around them."""
+    rng = random.Random(6)
+    units = ["a", "ab", "=-", "".join(rng.choices("xyz", k=60)), "".join(rng.choices("xyz", k=130)), "".join(rng.choices("xyz", k=170))]
+    texts = {}
+    for i, unit in enumerate(units):
+        long = unit * (6000 // len(unit))
+        around = ["".join(rng.choices("pqrst", k=300)) for _ in range(2)]
+        texts |= {
+            10 * i: around[0] + long + around[1], 10 * i + 1: long[7:230], 10 * i + 2: "start" + long[5 : 5 + rng.randrange(180, 4000)],
+            10 * i + 3: around[0][-150:] + long[:150], 10 * i + 4: long[3:3003] + "end" + long[:2500], 10 * i + 5: long[-90:] + around[1][:120],
+        }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = substrings.without_repeats(docs).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == cut_by_hand(texts)
+
+
+def test_a_megabyte_of_one_character_has_few_anchors():
+    text = b"=" * (1 << 20)
+    places, _, repeat = substrings.without_rounds(text, *substrings.anchors(text))
+    assert len(places) < 2000 and repeat.max() > len(text) - 1000
+
+
 def test_empty_table(spark):
     assert substrings.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
