@@ -10,7 +10,6 @@ double precision, so the result is exact. Per-tile results are merged in heaps.
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -134,21 +133,36 @@ def nearest(
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
 
     def merge(batches):
-        heaps = defaultdict(list)
+        # Rows come by query, so one heap at a time is enough.
+        rows, heap, now = [], [], None
+
+        def close():
+            rows.extend((now, rank, -v, s) for rank, (s, v) in enumerate(sorted(heap, reverse=True), 1))
+            heap.clear()
+
+        def batch_of():
+            query, rank, vec, score = zip(*rows)
+            rows.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(query), pa.array(rank, pa.int32()), pa.array(vec), pa.array(score)],
+                names=["query_id", "rank", "vec_id", "score"],
+            )
+
         for batch in batches:
             for query, vec, score in zip(*(c.to_pylist() for c in batch.columns)):
-                heap, item = heaps[query], (score, -vec)
+                if query != now:
+                    close()
+                    now = query
+                item = (score, -vec)
                 if len(heap) < k:
                     heapq.heappush(heap, item)
                 elif item > heap[0]:
                     heapq.heapreplace(heap, item)
-        rows = [(q, rank, -v, s) for q, heap in heaps.items() for rank, (s, v) in enumerate(sorted(heap, reverse=True), 1)]
-        for at in range(0, len(rows), 10_000):
-            query, rank, vec, score = zip(*rows[at : at + 10_000])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(query), pa.array(rank, pa.int32()), pa.array(vec), pa.array(score)],
-                names=["query_id", "rank", "vec_id", "score"],
-            )
-
-    found = tiles.mapInArrow(search, FOUND)
-    return found.repartition("query_id").mapInArrow(merge, "query_id long, rank int, vec_id long, score double")
+            if len(rows) >= 10_000:
+                yield batch_of()
+        close()
+        if rows:
+            yield batch_of()
+
+    found = tiles.mapInArrow(search, FOUND).repartition("query_id").sortWithinPartitions("query_id")
+    return found.mapInArrow(merge, "query_id long, rank int, vec_id long, score double")
