@@ -14,7 +14,9 @@ heavy part:
    separates them is where the estimated cost of both parts is least.
 3. Sets that meet are gathered, and inverted lists over their whole sets count the
    exact overlaps. Only the components are wanted, so a set is compared only
-   while it may still join two of them, and no list of all pairs is made.
+   while it may still join two of them, and no list of all pairs is made. Groups too
+   large for one task are first split by the second step over whole sets, so pages that
+   share a part of their text but aren't alike don't meet here.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ SIMILAR = 75
 # Shingles that one task compares at once; larger groups are cut into blocks of this size.
 BLOCK_SHINGLES = 4_000_000
 # The share of their size that linked sets are sure to have in common among the shingles compared: a
-# twentieth over the whole corpus, a quarter over the documents left.
-FIRST_PART, SECOND_PART = 20, 4
+# twentieth over the whole corpus, a quarter over the documents left, all of it in large groups.
+FIRST_PART, SECOND_PART, WHOLE = 20, 4, 1
+# A shingle is frequent if this many documents of one slice have it. Its rows are dealt over many tasks.
+SLICES, FREQUENT = 256, 1000
 # Entries of an inverted list that are scanned in the time that one row takes to be shuffled.
 ENTRIES_PER_ROW = 500
 
@@ -150,7 +154,8 @@ def cheapest_border(sets: DataFrame) -> int:
 def _meeting(rows: DataFrame, key: list[str]) -> DataFrame:
     """Rows ``(a, b)`` that tie every document to the smallest one with the same key."""
     first = rows.groupBy(*key).agg(F.min("doc").alias("b"), F.max("doc").alias("last")).where("last > b").drop("last")
-    return rows.join(first, key).select(F.col("doc").alias("a"), "b").where("a <> b").distinct()
+    # Spark splits a frequent key's rows between tasks where both sides come straight from a shuffle.
+    return rows.join(land(first, "first-places"), key).select(F.col("doc").alias("a"), "b").where("a <> b").distinct()
 
 
 def least_early(n: Column, part: int) -> Column:
@@ -158,19 +163,34 @@ def least_early(n: Column, part: int) -> Column:
     return F.greatest(F.lit(2), F.floor(F.ceil(n * SIMILAR / 100) / part))
 
 
-def shared_shingles(early_rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Early shingles that stand in different sets: ``(doc, shingle, n, places)``.
+def frequent_shingles(texts: DataFrame, part: int) -> DataFrame:
+    """Early shingles ``(shingle)`` that very many documents have, as one slice of the documents shows."""
+    slice_ = texts.where(F.pmod(F.xxhash64("doc"), F.lit(SLICES)) == 0)
+    rows = early_shingles(slice_, part).groupBy("shingle").agg(
+        F.count("*").alias("places"), F.min("doc").alias("low"), F.max("doc").alias("high"))
+    return land(rows.where((F.col("places") >= FREQUENT) & (F.col("low") < F.col("high"))).select("shingle"), "frequent-shingles")
+
+
+def shared_shingles(texts: DataFrame, part: int, sets: DataFrame) -> DataFrame:
+    """Early shingles of ``(doc, text)`` that stand in different sets: ``(doc, shingle, n, places)``.
 
     ``sets`` has one row ``(doc, n, first)`` per document, ``first`` being the
     smallest document with the same set, which stands for all of them here.
     """
-    same = Window.partitionBy("shingle")
-    shared = early_rows.withColumn("low", F.min("doc").over(same)).withColumn("high", F.max("doc").over(same)).where("low < high")
+    early_rows, frequent = early_shingles(texts, part), frequent_shingles(texts, part)
+    same, known = Window.partitionBy("shingle"), F.lit(False)
+    if not frequent.isEmpty():
+        # Frequent shingles are known to be shared, so their rows needn't meet in one task.
+        early_rows = early_rows.join(frequent.withColumn("frequent", F.lit(True)), "shingle", "left")
+        known = F.coalesce("frequent", F.lit(False))
+        same = Window.partitionBy("shingle", F.when(known, F.col("doc")))
+    shared = early_rows.withColumn("low", F.min("doc").over(same)).withColumn("high", F.max("doc").over(same)).where(
+        known | (F.col("low") < F.col("high")))
     shared = land(
         shared.select("doc", "shingle").join(sets.where("doc = first").select("doc", "n"), "doc"), "early-shingles"
     )
     common = shared.groupBy("shingle").agg(F.count("*").alias("places")).where("places > 1")
-    return shared.join(common, "shingle")
+    return shared.join(land(common, "places"), "shingle")
 
 
 def candidates(shared: DataFrame, part: int) -> DataFrame:
@@ -194,6 +214,26 @@ def candidates(shared: DataFrame, part: int) -> DataFrame:
     return components(links).select(F.col("node").alias("doc"), F.col("component").alias("cluster"))
 
 
+def split_large(found: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """``found`` (``doc, n, cluster``) with groups too large for one task parted by their whole sets.
+
+    Returns it with ``block``: groups that are still too large have several.
+    """
+
+    def too_large(found: DataFrame) -> DataFrame:
+        total = found.groupBy("cluster").agg(F.sum("n").alias("total"))
+        return land(total.where(F.col("total") > BLOCK_SHINGLES), "large-clusters")
+
+    large = too_large(found)
+    if large.isEmpty():
+        return found.withColumn("block", F.lit(0).cast("long"))
+    inside = land(found.join(large, "cluster", "left_semi"), "large-members").select("doc", "n")
+    parted = candidates(shared_shingles(texts.join(inside.select("doc").hint("shuffle_hash"), "doc"), WHOLE, sets), WHOLE)
+    found = land(found.join(large, "cluster", "left_anti").unionByName(parted.join(inside, "doc")), "parted-clusters")
+    n_blocks = F.ceil(F.coalesce("total", F.lit(1)) / BLOCK_SHINGLES)
+    return found.join(too_large(found), "cluster", "left").withColumn("block", F.pmod(F.xxhash64("doc"), n_blocks)).drop("total")
+
+
 def _linked(grouped: DataFrame) -> DataFrame:
     """Ties ``(a, b)`` between the sets of ``(cluster, block, doc, shingles)``.
 
@@ -239,14 +279,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sizes = land(texts.mapInArrow(_sizes, "doc long, n long, content binary"), "set-sizes")
     firsts = sizes.where("n > 0").groupBy("content").agg(F.min("doc").alias("first"))
     sets = land(sizes.join(firsts, "content", "left").select("doc", "n", F.coalesce("first", "doc").alias("first")), "sets")
-    found = shared_shingles(early_shingles(texts, FIRST_PART), sets).groupBy("doc", "n").count()
+    found = shared_shingles(texts, FIRST_PART, sets).groupBy("doc", "n").count()
     alike = found.where(F.col("count") >= least_early(F.col("n"), FIRST_PART)).select("doc")
     texts = land(texts.join(land(alike, "alike").hint("shuffle_hash"), "doc"), "alike-texts")
-    found = candidates(shared_shingles(early_shingles(texts, SECOND_PART), sets), SECOND_PART)
-    found = found.join(sets.select("doc", "n").distinct(), "doc")
-    before = Window.partitionBy("cluster").orderBy("doc").rowsBetween(Window.unboundedPreceding, -1)
-    found = land(found.select(
-        "cluster", "doc", F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / BLOCK_SHINGLES).alias("block")), "clusters")
+    found = candidates(shared_shingles(texts, SECOND_PART, sets), SECOND_PART)
+    found = land(found.join(sets.select("doc", "n").distinct(), "doc"), "clusters")
+    found = land(split_large(found, texts, sets).select("cluster", "doc", "block"), "blocks-of-clusters")
     grouped = texts.join(found.hint("shuffle_hash"), "doc").select("cluster", "block", "doc", "text").mapInArrow(
         _whole_sets, "cluster long, block long, doc long, shingles binary"
     )

@@ -42,12 +42,16 @@ def made_texts() -> dict:
     return texts
 
 
-@pytest.mark.parametrize("border, block", [(None, None), (10**9, None), (0, None), (None, 150)])
-def test_groups_equal_brute_force(spark, monkeypatch, border, block):
+@pytest.mark.parametrize("border, block, frequent", [
+    (None, None, None), (10**9, None, None), (0, None, None), (None, 150, None), (None, 2000, 3)])
+def test_groups_equal_brute_force(spark, monkeypatch, border, block, frequent):
     if border is not None:
         monkeypatch.setattr(jaccard, "cheapest_border", lambda sets: border)
     if block:
         monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
+    if frequent:
+        monkeypatch.setattr(jaccard, "SLICES", 2)
+        monkeypatch.setattr(jaccard, "FREQUENT", frequent)
     texts = made_texts()
     docs = spark.createDataFrame([(i, t, 1, 2) for i, t in texts.items()], "doc_id long, text string, doc int, n int")
     found = jaccard.similar_documents(docs).collect()
@@ -55,6 +59,19 @@ def test_groups_equal_brute_force(spark, monkeypatch, border, block):
     assert len(found) == len(texts)
 
 
+def test_pages_that_share_half_their_text_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 5000)
+    compared = []
+    monkeypatch.setattr(jaccard, "_linked", lambda grouped, linked=jaccard._linked: compared.append(grouped.count()) or linked(grouped))
+    rng = random.Random(6)
+    half = " ".join(str(rng.random()) for _ in range(200))
+    pages = [(i, half + " " + " ".join(str(rng.random()) for _ in range(200))) for i in range(100)]
+    pages.append((100, pages[7][1] + " more"))
+    found = jaccard.similar_documents(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i for i in range(100)} | {100: 7}
+    assert compared == [2]
+
+
 def test_empty_table(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
