@@ -154,8 +154,8 @@ def cheapest_border(sets: DataFrame) -> int:
 def _meeting(rows: DataFrame, key: list[str]) -> DataFrame:
     """Rows ``(a, b)`` that tie every document to the smallest one with the same key."""
     first = rows.groupBy(*key).agg(F.min("doc").alias("b"), F.max("doc").alias("last")).where("last > b").drop("last")
-    # Spark splits a frequent key's rows between tasks where both sides come straight from a shuffle.
-    return rows.join(land(first, "first-places"), key).select(F.col("doc").alias("a"), "b").where("a <> b").distinct()
+    # Spark splits a frequent key's rows between tasks where both sides of a merge join come straight from a shuffle.
+    return rows.join(land(first, "first-places").hint("merge"), key).select(F.col("doc").alias("a"), "b").where("a <> b").distinct()
 
 
 def least_early(n: Column, part: int) -> Column:
@@ -190,7 +190,7 @@ def shared_shingles(texts: DataFrame, part: int, sets: DataFrame) -> DataFrame:
         shared.select("doc", "shingle").join(sets.where("doc = first").select("doc", "n"), "doc"), "early-shingles"
     )
     common = shared.groupBy("shingle").agg(F.count("*").alias("places")).where("places > 1")
-    return shared.join(land(common, "places"), "shingle")
+    return shared.join(land(common, "places").hint("merge"), "shingle")
 
 
 def candidates(shared: DataFrame, part: int) -> DataFrame:
