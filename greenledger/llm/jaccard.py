@@ -277,7 +277,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc is not null")
     sizes = land(texts.mapInArrow(_sizes, "doc long, n long, content binary"), "set-sizes")
-    firsts = sizes.where("n > 0").groupBy("content").agg(F.min("doc").alias("first"))
+    copied = sizes.where("n > 0").groupBy("content").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    firsts = land(copied.where("last > first").drop("last"), "copied-sets").hint("merge")
     sets = land(sizes.join(firsts, "content", "left").select("doc", "n", F.coalesce("first", "doc").alias("first")), "sets")
     found = shared_shingles(texts, FIRST_PART, sets).groupBy("doc", "n").count()
     alike = found.where(F.col("count") >= least_early(F.col("n"), FIRST_PART)).select("doc")
