@@ -29,7 +29,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenledger.llm.shared import land
@@ -323,6 +323,11 @@ def _cut(batches):
             )
 
 
+def _repeated(found: DataFrame) -> DataFrame:
+    """``(print, places)`` of the anchor strings at two places or more."""
+    return found.groupBy("print").agg(F.count("*").alias("places")).where("places > 1")
+
+
 def without_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_places: int = MOST_PLACES
 ) -> DataFrame:
@@ -342,10 +347,12 @@ def without_repeats(
     described = land(described.join(copies, "sha256"), "text-copies")
     firsts = described.where(f"doc = first and n_bytes >= {SPAN}").select("doc", "copies")
 
-    same = Window.partitionBy("print")
+    # Anchor strings are counted within each task first and then joined, so that Spark can split one that is everywhere. Finding
+    # the anchors twice takes less room than keeping them all.
     found = texts.mapInArrow(_anchored, "doc long, at long, print long, repeat long")
-    found = found.withColumn("places", F.count("*").over(same)).where("places > 1").drop("places").join(firsts, "doc")
-    found = found.withColumn("places", F.count("*").over(same)).where("places > 1")
+    shared = land(_repeated(found).select("print"), "shared-anchor-strings")
+    found = land(found.join(shared, "print", "left_semi").join(firsts.select("doc"), "doc", "left_semi"), "shared-anchors")
+    found = found.join(land(_repeated(found), "anchor-string-places"), "print")
     places = found.groupBy("doc").agg(F.collect_list(F.struct("print", "places", "at", "repeat")).alias("found"))
     held = texts.join(places.hint("shuffle_hash"), "doc").select("doc", F.col("text").cast("binary").alias("text"), "found")
     held = land(held, "anchored-texts")
