@@ -185,17 +185,26 @@ def usage_unit_cost(billing: DataFrame, currency: str) -> DataFrame:
     )
 
 
+# Longs of 64 bits that mark which hashes occur again: about 60 MB on each executor when all are in use.
+MARK_WORDS = 1 << 20
+
+
 def repeated_billing_lines(billing: DataFrame) -> DataFrame:
     """Lines exported more than once, identical in every field, with their number of copies.
 
-    Lines are compared by their text, which tells 0.0 from -0.0. Only lines whose
-    hash occurs again, a small share, are moved as a whole.
+    Lines are compared by their text, which tells 0.0 from -0.0. Only lines that may
+    have a copy are moved as a whole: each hash that occurs again sets one bit of a
+    bitmap of fixed size, and lines whose bit is not set stay where they are.
     """
     text = F.to_json(F.struct(*billing.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-    lines = billing.withColumn("_hash", F.xxhash64(text))
-    again = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    line_hash = F.xxhash64(*billing.columns)
+    word, bit = F.shiftright("_hash", 6).bitwiseAND(MARK_WORDS - 1), F.expr("shiftleft(1L, cast(_hash & 63 AS int))")
+    again = billing.groupBy(line_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    marks = again.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    lines = billing.withColumn("_hash", line_hash).withColumn("_word", word)
     return (
-        lines.join(again, "_hash", "left_semi")
+        lines.join(F.broadcast(marks), "_word")
+        .where(F.col("_bits").bitwiseAND(bit) != 0)
         .groupBy(text.alias("_text"))
         .agg(F.first(F.struct(*billing.columns)).alias("_line"), F.count(F.lit(1)).alias("copies"))
         .where("copies > 1")

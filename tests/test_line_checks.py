@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from report_rows import CARBON_ROWS, billing_df, carbon_df, export_df, line
 
-from greenledger.operators import approx, quality
+from greenledger.operators import approx, quality, spend
 from greenledger.operators.clusters import cluster_projects, shape_features
 from greenledger.operators.report import cost_carbon_report
 from greenledger.operators.spend import cost_spikes, repeated_billing_lines
@@ -22,6 +22,22 @@ def test_repeated_lines_agree_in_every_bit(spark):
     assert [(r.cost, r.copies) for r in got] == [(2.0, 3)]
 
 
+def test_lines_without_a_copy_stay_in_place_in_large_exports(spark, capsys, monkeypatch):
+    lines = export_df(spark, [{"cost": float(i % 190)} for i in range(200)])
+    monkeypatch.setattr(spend, "MARK_WORDS", 1)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with an export whose repeated hashes are too many for Spark to send to every task by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_billing_lines(lines)
+        found.explain()
+        assert sorted((r.cost, r.copies) for r in found.collect()) == [(float(i), 2) for i in range(10)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_bad_month_is_quarantined_and_the_report_goes_on(spark):
     rows = [line(10.0, [], ("seconds", 1.0)), line(5.0, [], None, month="202301\n"), line(5.0, [], None, month="202313")]
     lines = billing_df(spark, rows)
